@@ -35,6 +35,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(materialized) if n <= max_rows else materialized
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the reliable checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def semi_filter(df: DataFrame, key: str | Column, keys: DataFrame,
                 keys_col: str) -> DataFrame:
     """Rows of `df` whose key is non-NULL and occurs in `keys[keys_col]`.

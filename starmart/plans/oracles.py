@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the exact result of queries whose output is fully fixed."""
+
+ORACLE_SQL: dict[str, str] = {}
