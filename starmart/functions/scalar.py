@@ -85,6 +85,17 @@ def default_code(c: str | Column, default: int) -> Column:
     return F.coalesce(whole(c, "int"), F.lit(default))
 
 
+def rounded_mean(c: str | Column, places: int = 2) -> Column:
+    """Mean rounded half away from zero, taken in decimal arithmetic.
+
+    Readings carry a few decimals; summing them as decimals makes the mean
+    exact, so a mean that is exactly halfway rounds up rather than falling
+    either side of the tie with the order of a floating-point sum.
+    """
+    exact = F.avg(_col(c).try_cast("decimal(38,18)"))
+    return F.round(exact, places).cast("double")
+
+
 def month_index(c: str | Column) -> Column:
     """Months since year 0 of a date, for month-step arithmetic and range windows."""
     c = _col(c)
@@ -93,5 +104,5 @@ def month_index(c: str | Column) -> Column:
 
 __all__ = [
     "SAS_EPOCH", "is_valid_number", "whole", "normalize_code", "code_text", "strip",
-    "sas_date", "parse_date", "date_parts", "default_code", "month_index",
+    "sas_date", "parse_date", "date_parts", "default_code", "month_index", "rounded_mean",
 ]

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import date_parts, default_code, parse_date, sas_date
+from starmart.functions.scalar import (
+    date_parts,
+    default_code,
+    parse_date,
+    rounded_mean,
+    sas_date,
+)
 from starmart.operators.cleaning import conform_schema
 from starmart.operators.joins import semi_filter
 from starmart.schemas import (
@@ -36,7 +42,7 @@ def dim_country(clean_temperature: DataFrame) -> DataFrame:
     return (clean_temperature.where(F.col("country_code").isNotNull())
             .groupBy(F.col("Country").alias("country_name"))
             .agg(F.max("country_code").alias("country_code"),
-                 F.round(F.avg("AverageTemperature"), 2).alias("average_temperature"))
+                 rounded_mean("AverageTemperature").alias("average_temperature"))
             .select(*DIM_COUNTRY.column_names))
 
 
@@ -45,13 +51,13 @@ def dim_state(clean_demographics: DataFrame) -> DataFrame:
     return (clean_demographics.where(F.col("StateCode").isNotNull())
             .groupBy(F.col("StateCode").alias("state_code"))
             .agg(F.max("State").alias("state_name"),
-                 F.round(F.avg("MedianAge"), 2).alias("median_age"),
+                 rounded_mean("MedianAge").alias("median_age"),
                  F.sum(F.col("MalePopulation").cast("long")).alias("male_population"),
                  F.sum(F.col("FemalePopulation").cast("long")).alias("female_population"),
                  F.sum(F.col("TotalPopulation").cast("long")).alias("total_population"),
                  F.sum(F.col("NumberOfVeterans").cast("long")).alias("veteran_population"),
                  F.sum(F.col("ForeignBorn").cast("long")).alias("foreign_born_population"),
-                 F.round(F.avg("AverageHouseholdSize"), 2).alias("average_household_size"))
+                 rounded_mean("AverageHouseholdSize").alias("average_household_size"))
             .select(*DIM_STATE.column_names))
 
 
@@ -108,35 +114,36 @@ def dim_allowed_stay(clean_immigration: DataFrame) -> DataFrame:
     return date_dimension(allowed_stay(), DIM_ALLOWED_STAY, clean_immigration)
 
 
-# Source of each fact column in the cleaned admissions.
-FACT_MAPPING: dict[str, object] = {
-    "immigrant_id": "cicid",
-    "visa_category": "visatype",
-    "birth_country_code": "i94cit",
-    "birth_year": "biryear",
-    "immigrant_age": "i94bir",
-    "immigrant_gender": "gender",
-    "residential_country_code": "i94res",
-    "admission_port": "i94port",
-    "arrival_state_code": "i94addr",
-    "transportation_method_id": "i94mode",
-    "arrival_date": sas_date("arrdate"),
-    "departure_date": sas_date("depdate"),
-    "record_date": parse_date("dtadfile", "yyyyMMdd"),
-    "arrival_status": "entdepa",
-    "departure_status": "entdepd",
-    "allowed_stay": parse_date("dtaddto", "MMddyyyy"),
-    "flight_number": "fltno",
-    "airline": "airline",
-    "admission_number": "admnum",
-    "num_year": "i94yr",
-    "num_month": "i94mon",
-}
+def fact_mapping() -> dict[str, object]:
+    """Source column (or expression) of each fact column in the cleaned admissions."""
+    return {
+        "immigrant_id": "cicid",
+        "visa_category": "visatype",
+        "birth_country_code": "i94cit",
+        "birth_year": "biryear",
+        "immigrant_age": "i94bir",
+        "immigrant_gender": "gender",
+        "residential_country_code": "i94res",
+        "admission_port": "i94port",
+        "arrival_state_code": "i94addr",
+        "transportation_method_id": "i94mode",
+        "arrival_date": sas_date("arrdate"),
+        "departure_date": sas_date("depdate"),
+        "record_date": parse_date("dtadfile", "yyyyMMdd"),
+        "arrival_status": "entdepa",
+        "departure_status": "entdepd",
+        "allowed_stay": parse_date("dtaddto", "MMddyyyy"),
+        "flight_number": "fltno",
+        "airline": "airline",
+        "admission_number": "admnum",
+        "num_year": "i94yr",
+        "num_month": "i94mon",
+    }
 
 
 def conform_fact_schema(clean_immigration: DataFrame) -> DataFrame:
     """Cleaned admissions renamed and converted to the fact schema, no filtering."""
-    return conform_schema(clean_immigration, FACT_IMMIGRATION.columns, FACT_MAPPING)
+    return conform_schema(clean_immigration, FACT_IMMIGRATION.columns, fact_mapping())
 
 
 def known_key_filter(clean_immigration: DataFrame, country_codes: DataFrame,

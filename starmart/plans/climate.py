@@ -15,6 +15,7 @@ from starmart.functions.scalar import month_index
 from starmart.operators.joins import checked_broadcast
 from starmart.operators.lookups import lookup_country_code
 from starmart.operators.staging import drop_missing_readings
+from starmart.operators.staging import STAGING_SQL_PREFIX
 from starmart.plans.inputs import Inputs
 
 PLACE = ["City", "Country", "Latitude", "Longitude"]
@@ -148,3 +149,72 @@ def climate_clusters(spark: SparkSession, base_dir: str, k: int = 6,
     out = model.transform(features)
     return out.select(*PLACE, F.col("cluster").cast("int").alias("cluster"), *cols)
 
+
+
+# DuckDB statements of these analytics over views of the raw tables; the tests
+# run them against the Spark jobs.
+COUNTRY_YEARLY_TEMPERATURE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT l.country_code, year(v.dt)::INTEGER AS year, count(*) AS readings,
+       avg(v.AverageTemperature) AS mean_temperature,
+       min(v.AverageTemperature) AS min_temperature,
+       max(v.AverageTemperature) AS max_temperature
+FROM valid_readings v JOIN country_lookup l ON l.Country = v.Country
+WHERE l.country_code IS NOT NULL GROUP BY ALL
+"""
+
+CITY_TEMPERATURE_ANOMALY_SQL = STAGING_SQL_PREFIX + r"""
+SELECT dt, City, Country, Latitude, Longitude, AverageTemperature, baseline,
+       AverageTemperature - baseline AS anomaly
+FROM (SELECT *, avg(AverageTemperature) OVER (
+        PARTITION BY City, Country, Latitude, Longitude, month(dt)) AS baseline
+      FROM valid_readings)
+"""
+
+CITY_ROLLING_YEAR_MEAN_SQL = STAGING_SQL_PREFIX + r"""
+SELECT City, Country, Latitude, Longitude, dt,
+  sum(n) OVER w AS window_readings, sum(s) OVER w / sum(n) OVER w AS rolling_mean
+FROM (SELECT City, Country, Latitude, Longitude, dt, year(dt) * 12 + month(dt) - 1 AS mi,
+             sum(AverageTemperature) AS s, count(*) AS n
+      FROM valid_readings GROUP BY ALL)
+WINDOW w AS (PARTITION BY City, Country, Latitude, Longitude ORDER BY mi
+             RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+WARMEST_PLACES_PER_COUNTRY_SQL = STAGING_SQL_PREFIX + r"""
+SELECT country_code, rank, City, Country, Latitude, Longitude, mean_temperature FROM (
+  SELECT *, (row_number() OVER (PARTITION BY country_code ORDER BY mean_temperature DESC,
+             City, Country, Latitude, Longitude))::INTEGER AS rank
+  FROM (SELECT l.country_code, v.City, v.Country, v.Latitude, v.Longitude,
+               avg(v.AverageTemperature) AS mean_temperature
+        FROM valid_readings v JOIN country_lookup l ON l.Country = v.Country
+        WHERE l.country_code IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+INTERPOLATE_TEMPERATURE_GAPS_SQL = STAGING_SQL_PREFIX + r""",
+months AS (
+  SELECT City, Country, Latitude, Longitude, year(dt) * 12 + month(dt) - 1 AS mi,
+         avg(AverageTemperature) AS t
+  FROM valid_readings GROUP BY ALL),
+spans AS (
+  SELECT City, Country, Latitude, Longitude, min(mi) AS lo, max(mi) AS hi
+  FROM months GROUP BY ALL),
+grid AS (
+  SELECT s.City, s.Country, s.Latitude, s.Longitude, g.mi
+  FROM spans s, LATERAL (SELECT unnest(generate_series(s.lo, s.hi)) AS mi) g),
+gap_marks AS (
+  SELECT g.City, g.Country, g.Latitude, g.Longitude, g.mi, m.t,
+    last_value(CASE WHEN m.t IS NOT NULL THEN g.mi END IGNORE NULLS) OVER before AS pmi,
+    last_value(m.t IGNORE NULLS) OVER before AS pt,
+    first_value(CASE WHEN m.t IS NOT NULL THEN g.mi END IGNORE NULLS) OVER after AS nmi,
+    first_value(m.t IGNORE NULLS) OVER after AS nt
+  FROM grid g LEFT JOIN months m USING (City, Country, Latitude, Longitude, mi)
+  WINDOW before AS (PARTITION BY g.City, g.Country, g.Latitude, g.Longitude ORDER BY g.mi
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY g.City, g.Country, g.Latitude, g.Longitude ORDER BY g.mi
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT City, Country, Latitude, Longitude, make_date(mi // 12, mi % 12 + 1, 1) AS dt,
+       coalesce(t, pt + (nt - pt) * (mi - pmi) / (nmi - pmi)) AS temperature,
+       t IS NULL AS filled
+FROM gap_marks
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import sas_date, whole, parse_date
 from starmart.operators.joins import broadcast_if
 from starmart.operators.lookups import code_list
+from starmart.operators.staging import STAGING_SQL_PREFIX
 from starmart.plans.inputs import Inputs
 
 
@@ -182,3 +183,113 @@ def state_race_composition(spark: SparkSession, base_dir: str) -> DataFrame:
     state_total = F.sum("people").over(Window.partitionBy("state_code"))
     return people.select("state_code", "race", "people",
                          F.try_divide(F.col("people"), state_total).alias("share"))
+
+
+# DuckDB statements of the reports whose result is fully fixed, over views of
+# the raw tables; the tests run them against the Spark jobs.
+ARRIVALS_BY_PORT_MONTH_SQL = r"""
+SELECT i94port, year(d)::INTEGER AS arrival_year, month(d)::INTEGER AS arrival_month,
+       count(*) AS arrivals
+FROM (SELECT i94port, DATE '1960-01-01' + trunc(arrdate)::INTEGER AS d
+      FROM admissions WHERE arrdate IS NOT NULL AND NOT isnan(arrdate))
+GROUP BY ALL
+"""
+
+STAY_LENGTH_BY_PURPOSE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT visa_category, count(*) AS stays, avg(stay) AS mean_days,
+       min(stay)::INTEGER AS min_days, max(stay)::INTEGER AS max_days
+FROM (SELECT visa_category, trunc(depdate)::INTEGER - trunc(arrdate)::INTEGER AS stay
+      FROM clean_immigration
+      WHERE arrdate IS NOT NULL AND depdate IS NOT NULL
+        AND NOT isnan(arrdate) AND NOT isnan(depdate))
+GROUP BY visa_category
+"""
+
+OVERSTAY_CANDIDATES_SQL = r"""
+SELECT cicid, visatype, arrival_date, allowed_stay, departure_date,
+       (coalesce(departure_date, DATE '2017-01-01') - allowed_stay)::INTEGER AS days_over
+FROM (SELECT cicid, visatype, depdate,
+        CASE WHEN NOT isnan(arrdate) THEN DATE '1960-01-01' + trunc(arrdate)::INTEGER END
+          AS arrival_date,
+        CASE WHEN NOT isnan(depdate) THEN DATE '1960-01-01' + trunc(depdate)::INTEGER END
+          AS departure_date,
+        CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+             THEN try_strptime(dtaddto, '%m%d%Y')::DATE END AS allowed_stay
+      FROM admissions)
+WHERE allowed_stay IS NOT NULL
+  AND (departure_date > allowed_stay
+       OR (depdate IS NULL AND allowed_stay < DATE '2017-01-01'))
+"""
+
+TOP_PORTS_SQL = r"""
+SELECT (row_number() OVER (ORDER BY arrivals DESC, i94port))::INTEGER AS rank, i94port, arrivals
+FROM (SELECT i94port, count(*) AS arrivals FROM admissions
+      WHERE i94port IS NOT NULL GROUP BY i94port)
+QUALIFY rank <= 10
+"""
+
+TOP_AIRLINES_PER_MONTH_SQL = r"""
+SELECT year, month, rank, airline, arrivals FROM (
+  SELECT year, month, airline, arrivals,
+    (row_number() OVER (PARTITION BY year, month ORDER BY arrivals DESC, airline))::INTEGER
+      AS rank
+  FROM (SELECT trunc(i94yr)::INTEGER AS year, trunc(i94mon)::INTEGER AS month, airline,
+               count(*) AS arrivals
+        FROM admissions WHERE airline IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+ARRIVALS_CUBE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT transportation_method, visa_category, gender,
+       grouping(transportation_method, visa_category, gender)::INTEGER AS level,
+       count(*) AS arrivals
+FROM clean_immigration
+GROUP BY CUBE (transportation_method, visa_category, gender)
+"""
+
+AGE_BAND_BY_PURPOSE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT CASE WHEN i94bir >= 0 THEN (floor(i94bir / 10) * 10)::INTEGER END AS band,
+       visa_category, count(*) AS arrivals
+FROM clean_immigration GROUP BY ALL
+"""
+
+STATE_RACE_COMPOSITION_SQL = r"""
+SELECT state_code, race, people, people / sum(people) OVER (PARTITION BY state_code) AS share
+FROM (SELECT StateCode AS state_code, Race AS race, sum("Count")::BIGINT AS people
+      FROM (SELECT DISTINCT * FROM city_demographics) WHERE StateCode IS NOT NULL
+      GROUP BY ALL)
+"""
+
+ARRIVALS_BY_WEEKDAY_SQL = STAGING_SQL_PREFIX + r"""
+SELECT weekday, arrivals, arrivals / sum(arrivals) OVER () AS share
+FROM (SELECT (dayofweek(arrival_date) + 1)::INTEGER AS weekday, count(*) AS arrivals
+      FROM fact_immigration WHERE arrival_date IS NOT NULL GROUP BY ALL)
+"""
+
+STATE_MONTH_PIVOT_SQL = STAGING_SQL_PREFIX + r"""
+SELECT arrival_state_code AS state_code,
+""" + ",\n".join(f"  count(*) FILTER (WHERE month(arrival_date) = {m}) AS m{m:02d}"
+                 for m in range(1, 13)) + r""",
+  count(*) AS total
+FROM fact_immigration GROUP BY arrival_state_code
+"""
+
+ARRIVALS_BY_BIRTH_COUNTRY_SQL = STAGING_SQL_PREFIX + r"""
+SELECT f.birth_country_code, c.label AS country_label, f.admissions, f.female, f.mean_age
+FROM (SELECT birth_country_code, count(*) AS admissions,
+             count(*) FILTER (WHERE immigrant_gender = 'F') AS female,
+             avg(immigrant_age) AS mean_age
+      FROM fact_immigration GROUP BY birth_country_code) f
+LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94cntyl') c
+  ON c.code = f.birth_country_code
+"""
+
+STATE_ADMISSION_RATE_SQL = STAGING_SQL_PREFIX + r""",
+states AS (SELECT StateCode AS state_code, sum(TotalPopulation)::BIGINT AS residents
+           FROM clean_demographics WHERE StateCode IS NOT NULL GROUP BY StateCode)
+SELECT f.state_code, f.purpose, f.admissions, s.residents,
+       CASE WHEN s.residents <> 0 THEN f.admissions * 100000.0 / s.residents END AS per_100k
+FROM (SELECT arrival_state_code AS state_code, purpose, count(*) AS admissions
+      FROM fact_with_purpose GROUP BY ALL) f
+LEFT JOIN states s ON s.state_code = f.state_code
+"""

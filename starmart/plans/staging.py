@@ -30,7 +30,9 @@ from starmart.operators.staging import (
     TEMPERATURE_KEY,
     drop_missing_readings as _drop_missing_readings,
 )
+from starmart.operators.staging import STAGING_SQL_PREFIX
 from starmart.plans.inputs import Inputs
+from starmart.sources.labels import PARSE_CODE_LABELS_SQL
 from starmart.schemas import SPARSE_ADMISSION_COLUMNS
 
 
@@ -149,3 +151,78 @@ def default_transport_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """A handful of admission records for a quick look; no order is promised."""
     return Inputs(spark, base_dir).admissions.limit(n)
+
+
+# DuckDB statements of these steps over views of the raw tables; the tests run
+# them against the Spark jobs.
+_ADMISSION_COLUMNS = ("cicid, i94yr, i94mon, i94cit, i94res, i94port, arrdate, i94mode, "
+                      "i94addr, depdate, i94bir, i94visa, \"count\", dtadfile, visapost, occup, "
+                      "entdepa, entdepd, entdepu, matflag, biryear, dtaddto, gender, insnum, "
+                      "airline, admnum, fltno, visatype")
+
+SCAN_ADMISSIONS_SQL = f"SELECT {_ADMISSION_COLUMNS} FROM admissions"
+
+CLEAN_IMMIGRATION_SQL = STAGING_SQL_PREFIX + " SELECT * FROM clean_immigration"
+
+DROP_SPARSE_COLUMNS_SQL = "SELECT * EXCLUDE (occup, entdepu, insnum) FROM admissions"
+
+DROP_MISSING_READINGS_SQL = (
+    "SELECT * FROM city_temperatures "
+    "WHERE AverageTemperature IS NOT NULL AND NOT isnan(AverageTemperature)")
+
+IMPUTE_MEAN_SQL = STAGING_SQL_PREFIX + " SELECT * FROM imputed_demographics"
+
+CONFORM_FACT_SCHEMA_SQL = STAGING_SQL_PREFIX + (
+    " SELECT * EXCLUDE (cicid, i94visa, purpose) FROM conformed")
+
+SEMI_FILTER_KNOWN_KEYS_SQL = STAGING_SQL_PREFIX + (
+    " SELECT cicid, i94cit, i94res, i94addr FROM known_admissions")
+
+DECODE_TRANSPORT_MODE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT cicid, CASE WHEN NOT isnan(i94mode) THEN trunc(i94mode)::INTEGER END AS i94mode,
+       transportation_method
+FROM clean_immigration
+"""
+
+DECODE_VISA_PURPOSE_SQL = STAGING_SQL_PREFIX + (
+    " SELECT cicid, visatype, visa_category FROM clean_immigration")
+
+LOOKUP_COUNTRY_CODE_SQL = STAGING_SQL_PREFIX + " SELECT Country, country_code FROM country_lookup"
+
+NORMALIZE_COUNTRY_CODE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT cicid, i94cit AS birth_country_code, i94res AS residential_country_code
+FROM clean_immigration
+"""
+
+SAS_DAY_TO_DATE_SQL = r"""
+SELECT cicid,
+  CASE WHEN NOT isnan(arrdate) THEN DATE '1960-01-01' + trunc(arrdate)::INTEGER END
+    AS arrival_date,
+  CASE WHEN NOT isnan(depdate) THEN DATE '1960-01-01' + trunc(depdate)::INTEGER END
+    AS departure_date
+FROM admissions
+"""
+
+PARSE_TEXT_DATE_SQL = r"""
+SELECT cicid,
+  CASE WHEN regexp_full_match(dtadfile, '[0-9]{8}')
+       THEN try_strptime(dtadfile, '%Y%m%d')::DATE END AS record_date,
+  CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+       THEN try_strptime(dtaddto, '%m%d%Y')::DATE END AS allowed_stay
+FROM admissions
+"""
+
+DATE_PARTS_SQL = r"""
+SELECT date, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
+       day(date)::INTEGER AS day, weekofyear(date)::INTEGER AS week,
+       (dayofweek(date) + 1)::INTEGER AS weekday
+FROM (SELECT DISTINCT DATE '1960-01-01' + trunc(arrdate)::INTEGER AS date
+      FROM admissions WHERE arrdate IS NOT NULL AND NOT isnan(arrdate))
+"""
+
+DEFAULT_TRANSPORT_MODE_SQL = r"""
+SELECT cicid,
+  coalesce(CASE WHEN NOT isnan(i94mode) THEN trunc(i94mode)::INTEGER END, 9)
+    AS transportation_method_id
+FROM admissions
+"""

@@ -82,3 +82,45 @@ def parse_code_labels(lines: DataFrame) -> DataFrame:
         strip(F.regexp_extract(body, r"(?s)^[^=]*=(.*)$", 1)).alias("label"),
         F.col("l.line_no").alias("ordinal"),
     )
+
+
+# DuckDB SQL (common table expressions over a `label_lines` view) stating the
+# same parse: code_labels(domain, code, label, ordinal), code_list (first
+# listing per code) and country_aliases(alias, country_code).  Used to test
+# the parser and the lookups against an independent engine.
+CODE_LABELS_SQL = r"""
+marked AS (
+  SELECT line_no, text,
+    CASE WHEN regexp_matches(text, '(?i)^\s*value\s+\$?[A-Za-z0-9_]+')
+           THEN lower(regexp_extract(text, '(?i)^\s*value\s+\$?([A-Za-z0-9_]+)', 1))
+         WHEN regexp_matches(text, '(?i)i94visa') AND contains(text, '/*') THEN 'i94visa'
+    END AS start_domain,
+    (regexp_replace(text, '^\s+|\s+$', '', 'g') = ';' OR contains(text, '*/')) AS is_end
+  FROM label_lines),
+list_bounds AS (
+  SELECT start_domain AS domain, line_no AS start_line,
+         lead(line_no) OVER (ORDER BY line_no) AS end_line
+  FROM (SELECT line_no, start_domain FROM marked WHERE start_domain IS NOT NULL OR is_end
+        UNION ALL SELECT max(line_no) + 1, NULL FROM marked)),
+code_labels AS (
+  SELECT b.domain,
+    regexp_replace(regexp_extract(lower(replace(m.text, '''', '')), '^([^=]*)=', 1),
+                   '^\s+|\s+$', '', 'g') AS code,
+    regexp_replace(regexp_extract(lower(replace(m.text, '''', '')), '^[^=]*=(.*)$', 1),
+                   '^\s+|\s+$', '', 'g') AS label,
+    m.line_no AS ordinal
+  FROM marked m JOIN list_bounds b ON m.line_no > b.start_line AND m.line_no < b.end_line
+  WHERE b.domain IS NOT NULL AND contains(m.text, '=') AND m.start_domain IS NULL
+    AND NOT m.is_end AND NOT starts_with(regexp_replace(m.text, '^\s+|\s+$', '', 'g'), '/*')),
+code_list AS (
+  SELECT domain, code, arg_min(label, ordinal) AS label FROM code_labels GROUP BY domain, code),
+country_aliases AS (
+  SELECT alias, arg_min(code, ordinal) AS country_code FROM (
+    SELECT code, ordinal,
+           regexp_replace(unnest(string_split(label, ',')), '^\s+|\s+$', '', 'g') AS alias
+    FROM code_labels WHERE domain = 'i94cntyl')
+  WHERE alias <> '' GROUP BY alias)
+"""
+
+PARSE_CODE_LABELS_SQL = ("WITH " + CODE_LABELS_SQL
+                         + " SELECT domain, code, label, ordinal FROM code_labels")
