@@ -122,13 +122,13 @@ DIM_VISA_CATEGORY_SQL = STAGING_SQL_PREFIX + (
 
 DIM_STATE_SQL = STAGING_SQL_PREFIX + r"""
 SELECT StateCode AS state_code, max(State) AS state_name,
-  round(avg(MedianAge)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS median_age,
+  round((sum(MedianAge::VARCHAR::DECIMAL(38, 18)) / count(MedianAge))::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS median_age,
   sum(MalePopulation)::BIGINT AS male_population,
   sum(FemalePopulation)::BIGINT AS female_population,
   sum(TotalPopulation)::BIGINT AS total_population,
   sum(NumberOfVeterans)::BIGINT AS veteran_population,
   sum(ForeignBorn)::BIGINT AS foreign_born_population,
-  round(avg(AverageHouseholdSize)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS average_household_size
+  round((sum(AverageHouseholdSize::VARCHAR::DECIMAL(38, 18)) / count(AverageHouseholdSize))::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS average_household_size
 FROM clean_demographics WHERE StateCode IS NOT NULL GROUP BY StateCode
 """
 
