@@ -8,6 +8,8 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,29 @@ def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as a Parquet table in the reliable checkpoint folder.
+
+    The returned frame reads that table: its lineage is cut, it is computed
+    exactly once however often it is used, and it survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialize a small side once, count it, and broadcast it only if small.
 
-    The side is written to the reliable checkpoint folder, which cuts its
-    lineage (it is computed once even though it is counted and then joined)
-    and survives the loss of an executor.
+    The count comes from the written files' footers.  Beyond `max_rows` the
+    plain frame is returned and the join shuffles both sides.
     """
-    checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
-    n = materialized.limit(max_rows + 1).count()
+    materialized = materialize(df)
+    n = materialized.count()
     return F.broadcast(materialized) if n <= max_rows else materialized
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the reliable checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def semi_filter(df: DataFrame, key: str | Column, keys: DataFrame,
                 keys_col: str) -> DataFrame:
     """Rows of `df` whose key is non-NULL and occurs in `keys[keys_col]`.

@@ -18,7 +18,7 @@ from starmart.operators.dimensions import (
     fact_immigration,
     known_key_filter,
 )
-from starmart.operators.joins import MAX_BROADCAST_ROWS, checked_broadcast
+from starmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if, checked_broadcast
 from starmart.operators.staging import (
     clean_demographics,
     clean_immigration,
@@ -63,12 +63,14 @@ class Inputs:
     # Code lists ---------------------------------------------------------
     @cached_property
     def labels(self) -> DataFrame:
+        """Parsed code lists (a small plan over the fixed code-list text)."""
         return parse_code_labels(self.label_lines)
 
     @cached_property
     def labels_bounded(self) -> bool:
-        """Lookups derived from the code list are at most as long as its text,
-        which is counted here (a footer-only count) before they are broadcast."""
+        """Every lookup derived from the code lists has at most one row per line
+        of their text; the lines are counted (from file footers) once per run,
+        which proves the bound before any lookup is broadcast."""
         return self.label_lines.count() <= MAX_BROADCAST_ROWS
 
     # Staging ------------------------------------------------------------
@@ -87,9 +89,10 @@ class Inputs:
     # Known keys of the fact ---------------------------------------------
     @cached_property
     def country_codes(self) -> DataFrame:
-        """Codes of countries with readings; a subset of the code list, so bounded."""
+        """Codes of countries with readings.  They are codes of the country list,
+        so the code-list bound covers them and no separate count is needed."""
         codes = known_country_codes(self.temperatures, self.labels, self.labels_bounded)
-        return checked_broadcast(codes)
+        return broadcast_if(codes, self.labels_bounded)
 
     @cached_property
     def state_codes(self) -> DataFrame:
