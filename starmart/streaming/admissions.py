@@ -19,7 +19,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.scalar import sas_date
@@ -32,7 +34,10 @@ from starmart.session import streaming_checkpoint, warehouse_dir
 
 def read_admission_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Admission files arriving in `folder` (those matching `file_glob`) as a stream."""
+    """Admission files arriving in `folder` (those matching `file_glob`) as a stream.
+
+    `folder` may be a glob over several delivery folders.
+    """
     reader = spark.readStream.schema(ADMISSIONS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -65,6 +70,28 @@ def run_available(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
+ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_date", T.DateType()),
+    T.StructField("i94port", T.StringType()),
+    T.StructField("arrivals", T.LongType()),
+])
+PROFILE_SCHEMA = T.StructType([
+    T.StructField("column_name", T.StringType()),
+    T.StructField("data_type", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("null_count", T.LongType()),
+    T.StructField("null_pct", T.DoubleType()),
+])
+
+
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The sink's rows; empty with `schema` when nothing has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _replace_folder(sink: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
@@ -89,7 +116,7 @@ def stream_arrivals_per_day_port(spark: SparkSession, base_dir: str, source: str
     run_available(counts.writeStream.outputMode("complete")
                   .option("checkpointLocation", checkpoint)
                   .foreachBatch(_replace_folder(sink)))
-    return spark.read.parquet(sink)
+    return read_sink(spark, sink, ARRIVALS_SCHEMA)
 
 
 def stream_dedup_admissions(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -109,7 +136,7 @@ def stream_dedup_admissions(spark: SparkSession, base_dir: str, source: str | No
     run_available(first_seen.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint)
                   .option("path", sink))
-    return spark.read.schema(ADMISSIONS_SCHEMA).parquet(sink)
+    return read_sink(spark, sink, ADMISSIONS_SCHEMA)
 
 
 def stream_null_profile(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -141,7 +168,7 @@ def stream_null_profile(spark: SparkSession, base_dir: str, source: str | None =
 
     run_available(counts.writeStream.outputMode("complete")
                   .option("checkpointLocation", checkpoint).foreachBatch(write))
-    return spark.read.parquet(sink)
+    return read_sink(spark, sink, PROFILE_SCHEMA)
 
 
 def stream_fact_immigration(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -163,5 +190,5 @@ def stream_fact_immigration(spark: SparkSession, base_dir: str, source: str | No
     run_available(fact.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint)
                   .option("path", sink))
-    return spark.read.schema(FACT_IMMIGRATION.schema).parquet(sink)
+    return read_sink(spark, sink, FACT_IMMIGRATION.schema)
 
