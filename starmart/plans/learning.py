@@ -1,8 +1,9 @@
 """Learn length of stay and predict it for admissions that have not departed.
 
-A Spark ML pipeline (string indexing, one-hot encoding, linear regression)
+A Spark ML pipeline (string indexing, one-hot encoding, ridge regression)
 trained on every cleaned admission with both an arrival and a departure day
-and a stay of zero days or more; its training is distributed over the data.
+and a stay of zero days or more, with the penalty chosen on a validation
+split; training is distributed over the data.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from starmart.plans.inputs import Inputs
 CATEGORICAL = ["visatype", "visa_category", "i94cit", "i94res", "transportation_method",
                "i94port"]
 NUMERIC = ["age"]
+# L2 penalties tried; the one with the lowest error on a held-out fifth of the
+# training rows is kept, so sparse one-hot categories (rare ports or classes)
+# cannot over-fit when the inputs carry little signal.
+REG_PARAMS = [0.01, 0.1, 1.0, 10.0, 100.0]
 
 
 def stay_features(clean: DataFrame) -> DataFrame:
@@ -31,11 +36,13 @@ def stay_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def stay_model(train: DataFrame):
-    """Fit the pipeline on rows with a known stay."""
+def stay_model(train: DataFrame, seed: int = 17):
+    """Fit the pipeline on rows with a known stay, choosing the penalty by validation."""
     from pyspark.ml import Pipeline
+    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     indexed = [f"{c}_ix" for c in CATEGORICAL]
     onehot = [f"{c}_oh" for c in CATEGORICAL]
@@ -43,10 +50,15 @@ def stay_model(train: DataFrame):
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         VectorAssembler(inputCols=onehot + NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="stay", regParam=0.01,
-                         elasticNetParam=0.0, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(train)
+    regression = LinearRegression(featuresCol="features", labelCol="stay",
+                                  elasticNetParam=0.0, maxIter=50)
+    pipeline = Pipeline(stages=stages + [regression])
+    grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+        evaluator=RegressionEvaluator(labelCol="stay", metricName="rmse"))
+    return search.fit(train).bestModel
 
 
 def training_rows(features: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def late_reported_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
     d = sas_date("arrdate")
     by, bm = whole("i94yr", "int"), whole("i94mon", "int")
     late = (by * 12 + bm) - (F.year(d) * 12 + F.month(d))
-    return (adm.where(d.isNotNull())
+    return (adm.where(F.col("arrdate").isNotNull() & d.isNotNull())
             .select("cicid", d.alias("arrival_date"), by.alias("batch_year"),
                     bm.alias("batch_month"), late.alias("months_late"))
             .where(F.col("months_late") > 0))

@@ -45,7 +45,7 @@ def arrivals_by_port_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival counts per port and calendar month of the arrival date."""
     src = Inputs(spark, base_dir)
     d = sas_date("arrdate")
-    return (src.admissions.where(d.isNotNull())
+    return (src.admissions.where(F.col("arrdate").isNotNull() & d.isNotNull())
             .groupBy("i94port", F.year(d).alias("arrival_year"),
                      F.month(d).alias("arrival_month"))
             .agg(F.count(F.lit(1)).alias("arrivals")))
@@ -66,7 +66,9 @@ def arrivals_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
 def stay_days(df: DataFrame) -> DataFrame:
     """Rows with both day counts, with stay = departure day minus arrival day."""
     arr, dep = whole("arrdate", "int"), whole("depdate", "int")
-    return df.where(arr.isNotNull() & dep.isNotNull()).withColumn("stay", dep - arr)
+    return (df.where(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull()
+                     & arr.isNotNull() & dep.isNotNull())
+            .withColumn("stay", dep - arr))
 
 
 def stay_length_by_purpose(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,10 +93,9 @@ def overstay_candidates(spark: SparkSession, base_dir: str,
     src = Inputs(spark, base_dir)
     allowed = parse_date("dtaddto", "MMddyyyy")
     dep = sas_date("depdate")
-    df = src.admissions.select("cicid", "visatype", "depdate",
-                               sas_date("arrdate").alias("arrival_date"),
-                               allowed.alias("allowed_stay"),
-                               dep.alias("departure_date"))
+    df = src.admissions.where(F.col("dtaddto").isNotNull()).select(
+        "cicid", "visatype", "depdate", sas_date("arrdate").alias("arrival_date"),
+        allowed.alias("allowed_stay"), dep.alias("departure_date"))
     late_leave = F.col("departure_date") > F.col("allowed_stay")
     not_left = F.col("depdate").isNull() & (F.col("allowed_stay") < F.lit(as_of))
     over = F.datediff(F.coalesce(F.col("departure_date"), F.lit(as_of)),
