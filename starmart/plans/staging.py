@@ -30,6 +30,7 @@ from starmart.operators.staging import (
     TEMPERATURE_KEY,
     drop_missing_readings as _drop_missing_readings,
 )
+from starmart.operators.ordering import preview, sort_rows
 from starmart.operators.staging import STAGING_SQL_PREFIX
 from starmart.plans.inputs import Inputs
 from starmart.sources.labels import PARSE_CODE_LABELS_SQL
@@ -91,7 +92,7 @@ def semi_filter_known_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sort_readings_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """All temperature readings, newest month first (a range-partitioned sort)."""
-    return Inputs(spark, base_dir).temperatures.orderBy(F.desc("dt"))
+    return sort_rows(Inputs(spark, base_dir).temperatures, F.desc("dt"))
 
 
 def decode_transport_mode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def default_transport_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """A handful of admission records for a quick look; no order is promised."""
-    return Inputs(spark, base_dir).admissions.limit(n)
+    return preview(Inputs(spark, base_dir).admissions, n)
 
 
 # DuckDB statements of these steps over views of the raw tables; the tests run
