@@ -1,7 +1,7 @@
 """Generic cleaning operators: drop, filter missing, deduplicate, impute, conform.
 
 Deduplication keeps, per key, the row whose remaining columns are smallest in
-schema order.  It is an aggregation (`min` of a struct), so it is repeatable
+schema order (NULLs last).  It is an aggregation (`min` of a struct), so it is repeatable
 across runs and retries, and Spark combines rows map-side before the shuffle,
 which keeps a hot key from landing whole on one task.
 """
@@ -32,11 +32,18 @@ def drop_missing(df: DataFrame, cols: Iterable[str], nan: bool = True) -> DataFr
 
 
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Exactly one row per distinct key, every column taken from one input row."""
+    """Exactly one row per distinct key, every column taken from one input row.
+
+    Among a key's rows, the one kept is the smallest by the other columns in
+    schema order, ascending with NULLs last, so populated values win ties.
+    """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
+    ordered = []
+    for i, c in enumerate(others):
+        ordered += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias("_row"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
                            for c in df.columns])
 

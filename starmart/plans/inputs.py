@@ -18,7 +18,12 @@ from starmart.operators.dimensions import (
     fact_immigration,
     known_key_filter,
 )
-from starmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if, checked_broadcast
+from starmart.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if,
+    checked_broadcast,
+    materialize,
+)
 from starmart.operators.staging import (
     clean_demographics,
     clean_immigration,
@@ -89,10 +94,11 @@ class Inputs:
     # Known keys of the fact ---------------------------------------------
     @cached_property
     def country_codes(self) -> DataFrame:
-        """Codes of countries with readings.  They are codes of the country list,
-        so the code-list bound covers them and no separate count is needed."""
+        """Codes of countries with readings, written once (both country columns
+        of the fact test against them, so the readings are scanned once).  They
+        are codes of the country list, so the code-list bound covers them."""
         codes = known_country_codes(self.temperatures, self.labels, self.labels_bounded)
-        return broadcast_if(codes, self.labels_bounded)
+        return broadcast_if(materialize(codes), self.labels_bounded)
 
     @cached_property
     def state_codes(self) -> DataFrame:
