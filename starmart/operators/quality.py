@@ -4,7 +4,8 @@
 * `check_row_counts`: a table passes when it holds rows.
 * `check_primary_keys`: the first column is never NULL and never repeated.
 * `check_foreign_keys`: every non-NULL fact key has a parent row; all nine keys
-  are checked in a single pass over the fact against broadcast parent key sets.
+  are checked in a single pass over the fact, whose distinct key values are
+  then matched against the parent key sets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import checked_broadcast
 from starmart.schemas import ForeignKey, TableSpec
 
 
@@ -81,23 +81,32 @@ def check_foreign_keys(fact: DataFrame, parents: dict[str, DataFrame],
                        keys: list[ForeignKey]) -> DataFrame:
     """(column_name, parent_table, parent_column, orphan_count, passed) per foreign key.
 
-    Each parent key set is distinct and size-checked before it is broadcast,
-    so one scan of the fact flags all keys and a NULL key never counts.
+    One scan of the fact counts each non-NULL key value per column, combined
+    map-side, so only distinct values are shuffled.  Those counts are matched
+    against the distinct parent keys (both sides are small aggregates, so the
+    join needs no size proof), and unmatched counts are summed.  NULL never
+    counts.
     """
-    df = fact.select(*{fk.column for fk in keys})
-    for i, fk in enumerate(keys):
-        marker = f"_p{i}"
-        parent = (parents[fk.parent_table].select(F.col(fk.parent_column).alias(marker))
-                  .where(F.col(marker).isNotNull()).distinct())
-        df = df.join(checked_broadcast(parent), F.col(fk.column) == F.col(marker), "left")
-    counts = df.agg(*[
-        F.count_if(F.col(fk.column).isNotNull() & F.col(f"_p{i}").isNull()).alias(f"_o{i}")
-        for i, fk in enumerate(keys)])
-    rows = F.explode(F.array(*[
+    values = F.explode(F.array(*[
         F.struct(F.lit(fk.column).alias("column_name"),
-                 F.lit(fk.parent_table).alias("parent_table"),
-                 F.lit(fk.parent_column).alias("parent_column"),
-                 F.col(f"_o{i}").alias("orphan_count"))
-        for i, fk in enumerate(keys)]))
-    return (counts.select(rows.alias("r")).select("r.*")
-            .withColumn("passed", F.col("orphan_count") == 0))
+                 F.col(fk.column).cast("string").alias("value"))
+        for fk in keys]))
+    fact_values = (fact.select(values.alias("v")).select("v.*")
+                   .where(F.col("value").isNotNull())
+                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    parent_values = reduce(DataFrame.unionByName, [
+        parents[fk.parent_table].select(F.lit(fk.column).alias("column_name"),
+                                        F.col(fk.parent_column).cast("string").alias("value"))
+        for fk in keys]).where(F.col("value").isNotNull()).distinct()
+    orphans = (fact_values.join(parent_values, ["column_name", "value"], "left_anti")
+               .groupBy("column_name").agg(F.sum("rows").alias("orphan_count")))
+    spark = fact.sparkSession
+    spec = spark.createDataFrame(
+        [(fk.column, fk.parent_table, fk.parent_column, i) for i, fk in enumerate(keys)],
+        "column_name string, parent_table string, parent_column string, _pos int")
+    return (spec.join(orphans, "column_name", "left")
+            .select("column_name", "parent_table", "parent_column",
+                    F.coalesce(F.col("orphan_count"), F.lit(0)).cast("long").alias("orphan_count"),
+                    "_pos")
+            .withColumn("passed", F.col("orphan_count") == 0)
+            .orderBy("_pos").drop("_pos"))

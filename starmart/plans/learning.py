@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import whole
+from starmart.operators.joins import materialize
 from starmart.plans.inputs import Inputs
 
 CATEGORICAL = ["visatype", "visa_category", "i94cit", "i94res", "transportation_method",
@@ -20,7 +21,7 @@ NUMERIC = ["age"]
 # L2 penalties tried; the one with the lowest error on a held-out fifth of the
 # training rows is kept, so sparse one-hot categories (rare ports or classes)
 # cannot over-fit when the inputs carry little signal.
-REG_PARAMS = [0.01, 0.1, 1.0, 10.0, 100.0]
+REG_PARAMS = [1.0, 10.0, 100.0]
 
 
 def stay_features(clean: DataFrame) -> DataFrame:
@@ -37,28 +38,37 @@ def stay_features(clean: DataFrame) -> DataFrame:
 
 
 def stay_model(train: DataFrame, seed: int = 17):
-    """Fit the pipeline on rows with a known stay, choosing the penalty by validation."""
-    from pyspark.ml import Pipeline
+    """Fit the pipeline on rows with a known stay, choosing the penalty by validation.
+
+    The feature stages are fitted once and the assembled features are written
+    once to the checkpoint folder; each candidate penalty is then fitted on
+    four fifths of them and scored on the rest, and the best penalty is
+    refitted on all training rows.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
-    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     indexed = [f"{c}_ix" for c in CATEGORICAL]
     onehot = [f"{c}_oh" for c in CATEGORICAL]
-    stages = [
+    features = Pipeline(stages=[
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         VectorAssembler(inputCols=onehot + NUMERIC, outputCol="features"),
-    ]
-    regression = LinearRegression(featuresCol="features", labelCol="stay",
-                                  elasticNetParam=0.0, maxIter=50)
-    pipeline = Pipeline(stages=stages + [regression])
-    grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
-    search = TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-        evaluator=RegressionEvaluator(labelCol="stay", metricName="rmse"))
-    return search.fit(train).bestModel
+    ]).fit(train)
+    assembled = materialize(features.transform(train).select("features", "stay"))
+    fit_part, score_part = assembled.randomSplit([0.8, 0.2], seed=seed)
+    evaluator = RegressionEvaluator(labelCol="stay", metricName="rmse")
+
+    def regression(reg: float) -> LinearRegression:
+        return LinearRegression(featuresCol="features", labelCol="stay", regParam=reg,
+                                elasticNetParam=0.0, maxIter=50)
+
+    scores = {reg: evaluator.evaluate(regression(reg).fit(fit_part).transform(score_part))
+              for reg in REG_PARAMS}
+    best = min(scores, key=scores.get)
+    return PipelineModel(stages=features.stages + [regression(best).fit(assembled)])
 
 
 def training_rows(features: DataFrame) -> DataFrame:
