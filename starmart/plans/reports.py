@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import sas_date, whole, parse_date
+from starmart.functions.scalar import code_text, parse_date, sas_date, whole
 from starmart.operators.joins import broadcast_if
 from starmart.operators.lookups import code_list
 from starmart.operators.staging import STAGING_SQL_PREFIX
@@ -186,6 +186,42 @@ def state_race_composition(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.try_divide(F.col("people"), state_total).alias("share"))
 
 
+def dim_airline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carrier dimension: each non-NULL carrier code with its admissions and the
+    first and last delivery month it appears in (first day of that month)."""
+    src = Inputs(spark, base_dir)
+    month = whole("i94yr", "int") * 12 + whole("i94mon", "int") - 1
+    per_carrier = (src.admissions.where(F.col("airline").isNotNull())
+                   .groupBy("airline")
+                   .agg(F.count(F.lit(1)).alias("admissions"),
+                        F.min(month).alias("_first"), F.max(month).alias("_last")))
+
+    def month_start(c: str):
+        year = F.floor(F.col(c) / 12).cast("int")
+        return F.when(year.between(1, 9999),
+                      F.make_date(year, (F.col(c) % 12 + 1).cast("int"), F.lit(1)))
+
+    return per_carrier.select("airline", "admissions", month_start("_first").alias("first_seen"),
+                              month_start("_last").alias("last_seen"))
+
+
+def admissions_by_listed_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions per state of the state code list; codes the list lacks are
+    counted together under 'other' (NULL codes are not counted)."""
+    src = Inputs(spark, base_dir)
+    per_code = (src.admissions.where(F.col("i94addr").isNotNull())
+                .groupBy(code_text("i94addr").alias("code"))
+                .agg(F.count(F.lit(1)).alias("admissions")))
+    states = code_list(src.labels, "i94addrl").select(
+        "code", F.col("label").alias("state_name"))
+    joined = per_code.join(broadcast_if(states, src.labels_bounded), "code", "left")
+    listed = F.col("state_name").isNotNull()
+    return (joined.groupBy(F.when(listed, F.col("code")).otherwise(F.lit("other"))
+                           .alias("state_code"),
+                           F.coalesce(F.col("state_name"), F.lit("other")).alias("state_name"))
+            .agg(F.sum("admissions").cast("long").alias("admissions")))
+
+
 # DuckDB statements of the reports whose result is fully fixed, over views of
 # the raw tables; the tests run them against the Spark jobs.
 ARRIVALS_BY_PORT_MONTH_SQL = r"""
@@ -294,3 +330,21 @@ FROM (SELECT arrival_state_code AS state_code, purpose, count(*) AS admissions
       FROM fact_with_purpose GROUP BY ALL) f
 LEFT JOIN states s ON s.state_code = f.state_code
 """
+
+DIM_AIRLINE_SQL = r"""
+SELECT airline, count(*) AS admissions,
+       make_date(min(m) // 12, min(m) % 12 + 1, 1) AS first_seen,
+       make_date(max(m) // 12, max(m) % 12 + 1, 1) AS last_seen
+FROM (SELECT airline, trunc(i94yr)::INTEGER * 12 + trunc(i94mon)::INTEGER - 1 AS m
+      FROM admissions WHERE airline IS NOT NULL)
+GROUP BY airline
+"""
+
+ADMISSIONS_BY_LISTED_STATE_SQL = STAGING_SQL_PREFIX + r"""
+SELECT coalesce(CASE WHEN s.label IS NOT NULL THEN a.code END, 'other') AS state_code,
+       coalesce(s.label, 'other') AS state_name, sum(a.n)::BIGINT AS admissions
+FROM (SELECT regexp_replace(lower(i94addr), '^\s+|\s+$', '', 'g') AS code, count(*) AS n
+      FROM admissions WHERE i94addr IS NOT NULL GROUP BY 1) a
+LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94addrl') s ON s.code = a.code
+GROUP BY 1, 2
+"""
