@@ -25,7 +25,7 @@ from starmart.operators.joins import materialize
 from starmart.operators.staging import clean_immigration
 from starmart.plans.inputs import Inputs
 from starmart.plans.warehouse_tables import warehouse_tables
-from starmart.schemas import FACT_IMMIGRATION, SPECS_BY_NAME, TableSpec
+from starmart.schemas import FACT_IMMIGRATION, SPECS_BY_NAME, WAREHOUSE_TABLES, TableSpec
 from starmart.session import warehouse_dir
 
 REPORT_SCHEMA = T.StructType([
@@ -51,9 +51,10 @@ def write_table(df: DataFrame, spec: TableSpec, target: str) -> None:
 
 
 def read_table(spark: SparkSession, spec: TableSpec, target: str) -> DataFrame:
-    """A written table with its declared column order and types."""
-    df = spark.read.parquet(table_location(target, spec.name))
-    return df.select(*[F.col(c).cast(t) for c, t in spec.columns])
+    """A written table with its declared columns, order and types (an empty
+    table, which may hold no data files, reads as empty)."""
+    df = spark.read.schema(spec.schema).parquet(table_location(target, spec.name))
+    return df.select(*spec.column_names)
 
 
 def key_report(df: DataFrame, key: str) -> tuple[int, int, int]:
@@ -68,6 +69,18 @@ def key_report(df: DataFrame, key: str) -> tuple[int, int, int]:
     return int(row["rows"]), int(row["nulls"]), int(row["repeats"])
 
 
+def reset_tables(spark: SparkSession, target: str,
+                 specs: list[TableSpec] | None = None) -> None:
+    """Replace each table with an empty one of its declared schema.
+
+    Tables are emptied fact first and recreated dimensions first, so a reader
+    never sees fact rows without their dimensions.
+    """
+    specs = specs or WAREHOUSE_TABLES
+    for spec in sorted(specs, key=lambda s: s.name != FACT_IMMIGRATION.name):
+        write_table(spark.createDataFrame([], spec.schema), spec, target)
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Check and write `tables` in load order, stopping at the first failed key check."""
     report = []

@@ -76,6 +76,14 @@ def test_all_tables_written_when_keys_hold(spark, sf0001, scratch):
             keyed[s.name].select(*s.column_names))
 
 
+def test_reset_tables_leaves_empty_declared_tables(spark, scratch):
+    target = os.path.join(scratch, "wh_reset")
+    warehouse.reset_tables(spark, target)
+    for s in WAREHOUSE_TABLES:
+        df = warehouse.read_table(spark, s, target)
+        assert df.count() == 0 and df.schema == s.schema
+
+
 def test_rebuild_after_stop_matches_uninterrupted_run(spark, sf0001, scratch):
     clean_target = os.path.join(scratch, "wh_clean")
     stopped_target = os.path.join(scratch, "wh_stopped")
