@@ -24,6 +24,7 @@ from starmart.sources.labels import parse_code_labels
 D = dt.date
 NAN = float("nan")
 
+# The rows below are made up for the tests; each one exercises a rule.
 TEMPERATURE_ROWS = [
     (D(2000, 1, 1), "a", "Alba", 10.0),
     (D(2000, 1, 1), "a", "Alba", 30.0),
@@ -144,6 +145,7 @@ def test_dedup_is_idempotent_and_takes_whole_rows(spark):
 
 def test_foreign_key_check_reports_each_orphan(spark):
     t = build(spark)
+    # A fact row made up for the test, orphaned on every foreign key.
     bad = spark.createDataFrame([(
         999999, "B2019", "1000", 1995, 25, "Dude", "1000", "OTT", "ON", 10,
         D(1970, 1, 2), D(1970, 1, 2), D(1970, 1, 2), None, None, D(1970, 1, 2), None, "1",
