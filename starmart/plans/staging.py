@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import (
+    code_text,
     date_parts as _date_parts,
     default_code,
     normalize_code,
@@ -20,7 +21,9 @@ from starmart.functions.scalar import (
 from starmart.operators.cleaning import dedup_by_key as _dedup_by_key
 from starmart.operators.cleaning import drop_columns, impute_mean as _impute_mean
 from starmart.operators.dimensions import conform_fact_schema as _conform_fact_schema
+from starmart.operators.joins import broadcast_if
 from starmart.operators.lookups import (
+    code_list,
     decode_transport_mode as _decode_transport_mode,
     decode_visa_purpose as _decode_visa_purpose,
     lookup_country_code as _lookup_country_code,
@@ -116,6 +119,29 @@ def lookup_country_code(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lookup_country_code(names, "Country", src.labels, src.labels_bounded)
 
 
+def _decode_codes(src: Inputs, field: str, domain: str) -> DataFrame:
+    """Distinct non-NULL values of `field` with their row counts and the label
+    of the matching entry of list `domain` (matched lower-cased and trimmed)."""
+    per_value = (src.admissions.where(F.col(field).isNotNull())
+                 .groupBy(field).agg(F.count(F.lit(1)).alias("admissions")))
+    labels = code_list(src.labels, domain).select(F.col("code").alias("_code"), "label")
+    return per_value.join(broadcast_if(labels, src.labels_bounded),
+                          code_text(F.col(field)) == F.col("_code"), "left")
+
+
+def decode_admission_port(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct port code seen in admissions with its label from the port list."""
+    out = _decode_codes(Inputs(spark, base_dir), "i94port", "i94prtl")
+    return out.select("i94port", F.col("label").alias("port_label"), "admissions")
+
+
+def decode_state_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct state code seen in admissions with its name; unlisted codes are 'other'."""
+    out = _decode_codes(Inputs(spark, base_dir), "i94addr", "i94addrl")
+    return out.select("i94addr", F.coalesce(F.col("label"), F.lit("other")).alias("state_name"),
+                      F.col("label").isNotNull().alias("listed"), "admissions")
+
+
 def normalize_country_code(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).admissions.select(
         "cicid", normalize_code("i94cit").alias("birth_country_code"),
@@ -227,3 +253,20 @@ SELECT cicid,
     AS transportation_method_id
 FROM admissions
 """
+
+DECODE_ADMISSION_PORT_SQL = STAGING_SQL_PREFIX + r"""
+SELECT a.i94port, p.label AS port_label, a.admissions
+FROM (SELECT i94port, count(*) AS admissions FROM admissions
+      WHERE i94port IS NOT NULL GROUP BY i94port) a
+LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94prtl') p
+  ON p.code = regexp_replace(lower(a.i94port), '^\s+|\s+$', '', 'g')
+"""
+
+DECODE_STATE_NAME_SQL = STAGING_SQL_PREFIX + r"""
+SELECT a.i94addr, coalesce(s.label, 'other') AS state_name, s.label IS NOT NULL AS listed,
+       a.admissions
+FROM (SELECT i94addr, count(*) AS admissions FROM admissions
+      WHERE i94addr IS NOT NULL GROUP BY i94addr) a
+LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94addrl') s
+  ON s.code = regexp_replace(lower(a.i94addr), '^\s+|\s+$', '', 'g')
+"""
