@@ -15,6 +15,7 @@ table it did not finish, and a rerun rewrites each table whole.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,7 @@ def reset_tables(spark: SparkSession, target: str,
     Tables are emptied fact first and recreated dimensions first, so a reader
     never sees fact rows without their dimensions.
     """
-    specs = specs or WAREHOUSE_TABLES
+    specs = WAREHOUSE_TABLES if specs is None else specs
     for spec in sorted(specs, key=lambda s: s.name != FACT_IMMIGRATION.name):
         write_table(spark.createDataFrame([], spec.schema), spec, target)
 
@@ -104,14 +105,41 @@ def build_warehouse(spark: SparkSession, base_dir: str, target: str | None = Non
     return load_warehouse(spark, warehouse_tables(Inputs(spark, base_dir)), target)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def partial_tables(spark: SparkSession, target: str,
+                   specs: list[TableSpec] | None = None) -> list[str]:
+    """Tables whose folder exists but whose last write never committed.
+
+    Spark's output committer writes the `_SUCCESS` marker only when a write
+    job completes, so a folder without it holds a stopped run's leftovers.
+    """
+    out = []
+    for spec in specs or WAREHOUSE_TABLES:
+        location = table_location(target, spec.name)
+        if _exists(spark, location) and not _exists(spark, f"{location}/_SUCCESS"):
+            out.append(spec.name)
+    return out
+
+
 def rebuild_after_stop(spark: SparkSession, base_dir: str,
                        target: str | None = None) -> DataFrame:
     """Rerun the full refresh over whatever a stopped run left in `target`.
 
-    No earlier table is trusted: every table that passes its key check is
-    rewritten whole (its folder replaced), so partial files of the stopped run
-    are discarded, and the report equals that of an uninterrupted run.
+    Tables a stopped run left uncommitted are first replaced by empty tables,
+    so no partial rows survive even where this run's load stops before them.
+    Then every table that passes its key check is rewritten whole, and the
+    report equals that of an uninterrupted run.
     """
+    target = target or warehouse_dir(spark)
+    stale = set(partial_tables(spark, target))
+    reset_tables(spark, target, [s for s in WAREHOUSE_TABLES if s.name in stale])
     return build_warehouse(spark, base_dir, target)
 
 

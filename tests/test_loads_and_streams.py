@@ -89,18 +89,29 @@ def test_rebuild_after_stop_matches_uninterrupted_run(spark, sf0001, scratch):
     stopped_target = os.path.join(scratch, "wh_stopped")
     expected = {r.table_name: tuple(r)
                 for r in warehouse.build_warehouse(spark, sf0001, clean_target).collect()}
-    # Leftovers of a run stopped part-way: stray rows in every table folder.
+    # Leftovers of a run stopped part-way: stray rows in every table folder,
+    # and in the last three no commit marker (their write never finished).
     src = Inputs(spark, sf0001)
-    for name, df in warehouse_tables(src).items():
-        df.limit(2).write.mode("overwrite").parquet(
-            warehouse.table_location(stopped_target, name))
+    for i, (name, df) in enumerate(warehouse_tables(src).items()):
+        writer = df.limit(2).write.mode("overwrite")
+        if i >= 6:
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(warehouse.table_location(stopped_target, name))
+    assert warehouse.partial_tables(spark, stopped_target) == [
+        "dim_record_date", "dim_allowed_stay", "fact_immigration"]
     report = {r.table_name: tuple(r) for r in
               warehouse.rebuild_after_stop(spark, sf0001, stopped_target).collect()}
     assert report == expected
+    assert warehouse.partial_tables(spark, stopped_target) == []
     for s in WAREHOUSE_TABLES:
+        got = _multiset(warehouse.read_table(spark, s, stopped_target))
         if report[s.name][-1]:
-            assert _multiset(warehouse.read_table(spark, s, stopped_target)) == _multiset(
-                warehouse.read_table(spark, s, clean_target))
+            assert got == _multiset(warehouse.read_table(spark, s, clean_target))
+        elif s.name in ("dim_record_date", "dim_allowed_stay", "fact_immigration"):
+            assert got == []  # partial rows of the stopped run are discarded
+    again = {r.table_name: tuple(r) for r in
+             warehouse.rebuild_after_stop(spark, sf0001, stopped_target).collect()}
+    assert again == expected
 
 
 def test_monthly_load_replaces_one_month_and_is_repeatable(spark, sf0001, scratch):
