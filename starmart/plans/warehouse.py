@@ -155,14 +155,6 @@ def batch_rows(admissions: DataFrame, year: int, month: int) -> DataFrame:
                             & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def load_month_incremental(spark: SparkSession, base_dir: str, year: int | None = None,
                            month: int | None = None, target: str | None = None) -> DataFrame:
     """Replace one delivery month in the fact and add newly seen dimension rows.
@@ -190,7 +182,7 @@ def load_month_incremental(spark: SparkSession, base_dir: str, year: int | None
         spec = SPECS_BY_NAME[name]
         built = builder(batch).select(*spec.column_names)
         location = table_location(target, name)
-        if _path_exists(spark, location):
+        if _exists(spark, location):
             new_rows = materialize(built.subtract(read_table(spark, spec, target)))
             new_rows.write.mode("append").parquet(location)
         else:
