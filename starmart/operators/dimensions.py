@@ -74,7 +74,8 @@ def dim_visa_category(clean_immigration: DataFrame) -> DataFrame:
     """Observed (visa class, purpose) pairs, NULL a value on either side."""
     return (clean_immigration
             .select("visatype", F.col("visa_category").alias("purpose_of_travel"))
-            .distinct())
+            .distinct()
+            .select(*DIM_VISA_CATEGORY.column_names))
 
 
 def date_dimension(dates: Column, spec: TableSpec, source: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over admission files as they arrive."""
