@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import code_text, parse_date, sas_date, whole
+from starmart.functions.scalar import code_text, is_valid_number, parse_date, sas_date, whole
 from starmart.operators.joins import broadcast_if
 from starmart.operators.lookups import code_list
 from starmart.operators.staging import STAGING_SQL_PREFIX
@@ -164,10 +164,11 @@ def arrivals_by_birth_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def age_band_by_purpose(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Admissions per ten-year age band and purpose of travel."""
+    """Admissions per ten-year age band and purpose of travel; a missing, NaN
+    or negative age has no band."""
     src = Inputs(spark, base_dir)
     age = F.col("i94bir")
-    band = F.when(age >= 0, (F.floor(age / 10) * 10).try_cast("int"))
+    band = F.when(is_valid_number(age) & (age >= 0), (F.floor(age / 10) * 10).try_cast("int"))
     return (src.clean_immigration
             .groupBy(band.alias("band"), "visa_category")
             .agg(F.count(F.lit(1)).alias("arrivals")))
@@ -285,7 +286,8 @@ GROUP BY CUBE (transportation_method, visa_category, gender)
 """
 
 AGE_BAND_BY_PURPOSE_SQL = STAGING_SQL_PREFIX + r"""
-SELECT CASE WHEN i94bir >= 0 THEN (floor(i94bir / 10) * 10)::INTEGER END AS band,
+SELECT CASE WHEN NOT isnan(i94bir) AND i94bir >= 0 THEN (floor(i94bir / 10) * 10)::INTEGER END
+         AS band,
        visa_category, count(*) AS arrivals
 FROM clean_immigration GROUP BY ALL
 """

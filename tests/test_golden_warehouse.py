@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,19 @@ def test_profile_counts_null_not_nan(spark):
     assert prof["i94cit"].null_count == 1 and prof["i94cit"].null_pct == 50.0
     assert prof["gender"].null_count == 1
     assert prof["cicid"].data_type == "double" and prof["gender"].data_type == "string"
+
+
+def test_age_band_of_odd_ages_is_null(spark, scratch):
+    from starmart.plans.reports import age_band_by_purpose
+    from starmart.schemas import DEMOGRAPHICS_SCHEMA, TEMPERATURE_SCHEMA
+
+    base = os.path.join(scratch, "odd_ages")
+    ages = [39.0, 0.0, -1.0, NAN, None]
+    helpers.admissions(spark, [dict(cicid=i, i94bir=a, i94visa=2) for i, a in enumerate(ages)]) \
+        .write.parquet(os.path.join(base, "admissions.parquet"))
+    helpers.label_lines(spark).write.parquet(os.path.join(base, "label_lines.parquet"))
+    for name, schema in [("city_temperatures", TEMPERATURE_SCHEMA),
+                         ("city_demographics", DEMOGRAPHICS_SCHEMA)]:
+        spark.createDataFrame([], schema).write.parquet(os.path.join(base, f"{name}.parquet"))
+    got = {r.band: r.arrivals for r in age_band_by_purpose(spark, base).collect()}
+    assert got == {30: 1, 0: 1, None: 3}
