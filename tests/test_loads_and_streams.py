@@ -210,3 +210,18 @@ def test_fact_stream_counts_match_sql(spark, sf0001, scratch):
     _, expected = duckdb_rows(sf0001, FACT_IMMIGRATION_SQL)
     assert out.count() == len(expected)
     assert out.agg(F.sum("immigrant_id")).first()[0] == sum(r[0] for r in expected)
+
+
+def test_monthly_load_of_an_empty_batch_clears_the_month(spark, sf0001, scratch):
+    target = os.path.join(scratch, "wh_empty_month")
+    fact = Inputs(spark, sf0001).fact_immigration
+    # Stale rows filed under a month the delivery does not contain.
+    stale = fact.limit(3).withColumn("num_month", F.lit(13))
+    fact.unionByName(stale).write.partitionBy("num_year", "num_month").parquet(
+        warehouse.table_location(target, "fact_immigration"))
+    stale_year = stale.select("num_year").first()[0]
+    out = warehouse.load_month_incremental(spark, sf0001, stale_year, 13, target)
+    assert out.count() == 0
+    after = warehouse.read_table(spark, SPECS_BY_NAME["fact_immigration"], target)
+    assert after.where(F.col("num_month") == 13).count() == 0
+    assert _multiset(after) == _multiset(fact)
