@@ -20,16 +20,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's reliable checkpoint folder (spark.checkpoint.dir).
 
     When the session names none, a folder under the SQL warehouse directory is
-    registered as the checkpoint directory.
+    used (and registered as the checkpoint directory where the session has a
+    SparkContext).
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a SparkContext, such as Spark Connect
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not current:
         current = f"{_warehouse_root(spark)}/_checkpoints"
+    if sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    return current
 
 
 def streaming_checkpoint(spark: SparkSession, job: str) -> str:
