@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import checked_broadcast
 from starmart.schemas import ForeignKey, TableSpec
 
 
@@ -77,15 +78,12 @@ def check_primary_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec]
             .withColumn("passed", (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0)))
 
 
-def check_foreign_keys(fact: DataFrame, parents: dict[str, DataFrame],
-                       keys: list[ForeignKey]) -> DataFrame:
-    """(column_name, parent_table, parent_column, orphan_count, passed) per foreign key.
+def orphan_values(fact: DataFrame, parents: dict[str, DataFrame],
+                  keys: list[ForeignKey]) -> DataFrame:
+    """(column_name, value, rows): non-NULL fact key values with no parent row.
 
-    One scan of the fact counts each non-NULL key value per column, combined
-    map-side, so only distinct values are shuffled.  Those counts are matched
-    against the distinct parent keys (both sides are small aggregates, so the
-    join needs no size proof), and unmatched counts are summed.  NULL never
-    counts.
+    One scan of the fact counts each key value per column, combined map-side;
+    only those distinct values meet the parent key sets.
     """
     values = F.explode(F.array(*[
         F.struct(F.lit(fk.column).alias("column_name"),
@@ -98,7 +96,40 @@ def check_foreign_keys(fact: DataFrame, parents: dict[str, DataFrame],
         parents[fk.parent_table].select(F.lit(fk.column).alias("column_name"),
                                         F.col(fk.parent_column).cast("string").alias("value"))
         for fk in keys]).where(F.col("value").isNotNull()).distinct()
-    orphans = (fact_values.join(parent_values, ["column_name", "value"], "left_anti")
+    return fact_values.join(parent_values, ["column_name", "value"], "left_anti")
+
+
+def orphan_rows(fact: DataFrame, parents: dict[str, DataFrame],
+                keys: list[ForeignKey]) -> DataFrame:
+    """Fact rows with at least one orphaned key, plus `orphan_columns` naming them.
+
+    The orphan values are written once and broadcast after a size check, so the
+    fact is scanned once more without being shuffled.
+    """
+    orphans = checked_broadcast(orphan_values(fact, parents, keys).select("column_name", "value"))
+    flagged = fact
+    for i, fk in enumerate(keys):
+        side = orphans.where(F.col("column_name") == fk.column).select(
+            F.col("value").alias(f"_o{i}"))
+        flagged = flagged.join(side, F.col(fk.column).cast("string") == F.col(f"_o{i}"), "left")
+    names = F.array_compact(F.array(*[
+        F.when(F.col(f"_o{i}").isNotNull(), F.lit(fk.column)) for i, fk in enumerate(keys)]))
+    return (flagged.withColumn("orphan_columns", names)
+            .where(F.size("orphan_columns") > 0)
+            .select(*fact.columns, "orphan_columns"))
+
+
+def check_foreign_keys(fact: DataFrame, parents: dict[str, DataFrame],
+                       keys: list[ForeignKey]) -> DataFrame:
+    """(column_name, parent_table, parent_column, orphan_count, passed) per foreign key.
+
+    One scan of the fact counts each non-NULL key value per column, combined
+    map-side, so only distinct values are shuffled.  Those counts are matched
+    against the distinct parent keys (both sides are small aggregates, so the
+    join needs no size proof), and unmatched counts are summed.  NULL never
+    counts.
+    """
+    orphans = (orphan_values(fact, parents, keys)
                .groupBy("column_name").agg(F.sum("rows").alias("orphan_count")))
     spark = fact.sparkSession
     spec = spark.createDataFrame(

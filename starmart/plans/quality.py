@@ -47,6 +47,12 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                                 FACT_IMMIGRATION.foreign_keys)
 
 
+def fact_orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact rows behind each non-zero orphan count, with the keys that failed."""
+    tables = warehouse_tables(Inputs(spark, base_dir))
+    return q.orphan_rows(tables["fact_immigration"], tables, FACT_IMMIGRATION.foreign_keys)
+
+
 def duplicate_admissions_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record ids delivered more than once: exact repeats versus conflicting versions.
 

@@ -158,6 +158,11 @@ def test_foreign_key_check_reports_each_orphan(spark):
     assert all(r.orphan_count == 1 and not r.passed for r in report.values())
     clean = q.check_foreign_keys(t["fact_immigration"], t, FACT_IMMIGRATION.foreign_keys)
     assert all(r.passed for r in clean.collect())
+    rows_ = q.orphan_rows(fact, t, FACT_IMMIGRATION.foreign_keys).collect()
+    assert [r.immigrant_id for r in rows_] == [999999]
+    assert sorted(rows_[0].orphan_columns) == sorted(fk.column for fk in
+                                                     FACT_IMMIGRATION.foreign_keys)
+    assert q.orphan_rows(t["fact_immigration"], t, FACT_IMMIGRATION.foreign_keys).count() == 0
 
 
 def test_two_spellings_share_a_code_and_fail_the_key_check(spark):
