@@ -81,10 +81,11 @@ def similar_earlier_lines(lines: DataFrame) -> DataFrame:
     # Most rare shingles stand in one line only; just the shared ones go on.
     shared = materialize(rarest.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
                          .where("a != b").select("shingle"))
+    entries = materialize(lines.select("key", "size", F.posexplode(prefix).alias("at", "shingle"))
+                          .join(shared, "shingle", "left_semi").distinct())
     bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, pmod(s, 64)))")
-    firsts = lines.groupBy("key").agg(F.min("place").alias("first"))
-    entries = (lines.select("key", "size", bits.alias("bits"), F.posexplode(prefix).alias("at", "shingle"))
-               .join(shared, "shingle", "left_semi").distinct())
+    firsts = lines.join(entries.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+        F.min("place").alias("first"), F.min("shingles").alias("shingles")).select("key", "first", bits.alias("bits"))
     entries = materialize(entries.join(firsts, "key"))
     a, b = entries.alias("a"), entries.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")

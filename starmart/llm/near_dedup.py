@@ -29,8 +29,11 @@ THRESHOLD = 80
 BANDS, BAND_SAMPLES = 20, 4
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_WORDS = 4
-# Pairs at the threshold differ in 34 of the 256 bits on average, unrelated ones in 91.
-MOST_DIFFERING = 62
+# Pairs at the threshold differ in 28 of the 256 bits on average, by 7 more or less, unrelated ones in 91.
+MOST_DIFFERING = 56
+# Links that a document gets to the leaders of its groups, the most alike first.
+STAR_LINKS = 2
+HEAD_ROUNDS = 1
 SIGNATURE = pa.struct([
     ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("shingles", pa.list_(pa.int32())),
     ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
@@ -153,23 +156,44 @@ def similar_sets(signed: DataFrame) -> DataFrame:
     stars = (groups.alias("m").join(leaders.alias("l"), "band")
              .where((F.col("m.set_key") != F.col("l.set_key")) & _alike("m", "l"))
              .groupBy(F.col("m.set_key").alias("a"))
-             .agg(F.min(F.struct(_differing("m", "l").alias("bits"), F.col("l.set_key").alias("b"))).alias("best"))
-             .select("a", "best.b"))
+             .agg(F.sort_array(F.collect_set(F.struct(
+                 _differing("m", "l").alias("bits"), F.col("l.set_key").alias("b")))).alias("near"))
+             .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
     links = materialize(confirmed(materialize(stars), signed))
     known = connected_components(links)
-    labelled = groups.join(known.withColumnRenamed("node", "set_key"), "set_key", "left") \
-        .withColumn("component", F.coalesce("component", "set_key"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("band")
-    apart = materialize(labelled.join(mixed, "band", "left_semi"))
-    rest = (apart.alias("x").join(apart.alias("y"), "band")
+    # Components that still share groups are first linked through one member each; the
+    # comparison of all members across components after that misses no link.
+    for turn in range(HEAD_ROUNDS):
+        apart = _unconnected(groups, known)
+        member = F.struct(F.xxhash64("band", "set_key", F.lit(turn)).alias("order"),
+                          "set_key", "n_shingles", "sketch")
+        heads = materialize(apart.groupBy("band", "component").agg(F.min(member).alias("head"))
+                            .select("band", "component", "head.*"))
+        more = materialize(confirmed(materialize(_across(heads)), signed))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        known = connected_components(links)
+    apart = _unconnected(groups, known)
+    more = materialize(confirmed(materialize(_across(apart)), signed))
+    return known if more.isEmpty() else connected_components(links.union(more))
+
+
+def _unconnected(groups: DataFrame, known: DataFrame) -> DataFrame:
+    """Members, with their component, of groups that hold more than one component."""
+    labelled = (groups.join(known.withColumnRenamed("node", "set_key"), "set_key", "left")
+                .withColumn("component", F.coalesce("component", "set_key")))
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band"))
+    return materialize(labelled.join(mixed, "band", "left_semi"))
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of possibly similar members of one group in different components."""
+    return (members.alias("x").join(members.alias("y"), "band")
             .where((F.col("x.set_key") < F.col("y.set_key"))
                    & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
             .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
-    more = materialize(confirmed(materialize(rest), signed))
-    if more.isEmpty():
-        return known
-    return connected_components(links.union(more))
 
 
 def mark_near_duplicates(docs: DataFrame, shingle_words: int = 5, text: str = "text",

@@ -25,7 +25,7 @@ from starmart.llm.spans import SpanHasher, TextBatch, text_batches
 from starmart.operators.joins import materialize
 
 PASSAGE_BYTES = 400
-GRAM_BYTES = 128
+GRAM_BYTES = 200
 RUNS = "array<struct<start:int,end:int,gram:bigint,whole:bigint>>"
 RUN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("gram", pa.int64()), ("whole", pa.int64())])
 CUT = pa.struct([("clean", pa.binary()),
