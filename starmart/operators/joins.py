@@ -8,6 +8,7 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write `df` once as a Parquet table in the reliable checkpoint folder.
 
     The returned frame reads that table: its lineage is cut, it is computed
-    exactly once however often it is used, and it survives executor loss.
+    exactly once however often it is used, and it survives executor loss.  The
+    table is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(context._jsc.hadoopConfiguration())
+    atexit.register(_delete_table, files, location)
+    # Spark drops the shuffle files behind the table once their plan is collected.
+    context._jvm.System.gc()
     return spark.read.parquet(path)
 
 
+def _delete_table(files, location) -> None:
+    """Delete a table of this application; without a JVM the cluster's clean-up has to."""
+    try:
+        files.delete(location, True)
+    except Exception as error:
+        print(f"left behind {location}: {error}")
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialize a small side once, count it, and broadcast it only if small.
 
