@@ -34,8 +34,9 @@ def decode(df: DataFrame, key: Column, labels: DataFrame, domain: str, out: str,
 
 
 def number_code(c: str | Column) -> Column:
-    """A numeric code as list text: its integer part in digits."""
-    return normalize_code(c)
+    """A whole-number code as list text; other numbers are no code and give NULL."""
+    number = F.col(c) if isinstance(c, str) else c
+    return F.when(number == F.floor(number), normalize_code(number))
 
 
 def decode_transport_mode(df: DataFrame, labels: DataFrame, bounded: bool = True,

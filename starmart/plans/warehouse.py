@@ -45,7 +45,8 @@ def table_location(target: str, name: str) -> str:
 
 def write_table(df: DataFrame, spec: TableSpec, target: str) -> None:
     """Replace the table's folder with `df` (partitioned as the spec says)."""
-    writer = df.select(*spec.column_names).write.mode("overwrite")
+    writer = (df.select(*spec.column_names).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(table_location(target, spec.name))
@@ -118,12 +119,15 @@ def partial_tables(spark: SparkSession, target: str,
     """Tables whose folder exists but whose last write never committed.
 
     Spark's output committer writes the `_SUCCESS` marker only when a write
-    job completes, so a folder without it holds a stopped run's leftovers.
+    job completes, so a folder without it holds a stopped run's leftovers.  A
+    monthly load commits inside the month's partition, which counts as well.
     """
     out = []
     for spec in specs or WAREHOUSE_TABLES:
         location = table_location(target, spec.name)
-        if _exists(spark, location) and not _exists(spark, f"{location}/_SUCCESS"):
+        months = "/".join(f"{column}=*" for column in spec.partition_by or [])
+        markers = [f"{location}/_SUCCESS"] + [f"{location}/{months}/_SUCCESS"] * bool(months)
+        if _exists(spark, location) and not any(_exists(spark, m) for m in markers):
             out.append(spec.name)
     return out
 

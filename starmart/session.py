@@ -36,14 +36,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def streaming_checkpoint(spark: SparkSession, job: str) -> str:
-    """Checkpoint location of a named streaming job."""
-    base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/streams"
-    return f"{base.rstrip('/')}/{job}"
-
-
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder holding the star-schema tables, one Parquet folder per table."""
     return spark.conf.get(WAREHOUSE_CONF, None) or f"{_warehouse_root(spark)}/starmart"

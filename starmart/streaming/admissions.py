@@ -29,7 +29,7 @@ from starmart.operators.dimensions import fact_immigration
 from starmart.operators.staging import clean_immigration
 from starmart.plans.inputs import Inputs
 from starmart.schemas import ADMISSIONS_SCHEMA, FACT_IMMIGRATION
-from starmart.session import streaming_checkpoint, warehouse_dir
+from starmart.session import warehouse_dir
 
 
 def read_admission_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -46,19 +46,27 @@ def read_admission_stream(spark: SparkSession, folder: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
-def _source(base_dir: str, source: str | None) -> tuple[str, str | None]:
-    """The folder to watch: `source` if given, else the delivery's admissions file."""
+def _source(spark: SparkSession, base_dir: str, source: str | None) -> tuple[str, str | None]:
+    """The folder to watch: `source` if given, else the delivery's admissions.
+
+    A folder of part files is watched itself; a single file is watched by its name,
+    since a stream can only read folders.
+    """
     if source:
         return source, None
-    return base_dir.rstrip("/"), "admissions.parquet"
+    base, name = base_dir.rstrip("/"), "admissions.parquet"
+    first = (spark.read.schema(ADMISSIONS_SCHEMA).parquet(f"{base}/{name}")
+             .select("_metadata.file_name").first())
+    return (base, name) if first and first[0] == name else (f"{base}/{name}", None)
 
 
 def _locations(spark: SparkSession, job: str, source: str,
                checkpoint: str | None, sink: str | None) -> tuple[str, str]:
     """Default checkpoint and sink folders, distinct per job and per source."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    checkpoint = checkpoint or streaming_checkpoint(spark, f"{job}-{tag}")
     sink = sink or f"{warehouse_dir(spark)}/streams/{job}-{tag}"
+    # Beside the sink, so that the next application goes on where this one stopped.
+    checkpoint = checkpoint or f"{sink.rstrip('/')}_checkpoint"
     return checkpoint, sink
 
 
@@ -106,7 +114,7 @@ def stream_arrivals_per_day_port(spark: SparkSession, base_dir: str, source: str
     No watermark is set, so no record is ever dropped for lateness; the state
     holds one count per (day, port).
     """
-    folder, file_glob = _source(base_dir, source)
+    folder, file_glob = _source(spark, base_dir, source)
     checkpoint, sink = _locations(spark, "arrivals_per_day_port", f"{folder}/{file_glob}",
                                   checkpoint, sink)
     counts = (read_admission_stream(spark, folder, file_glob)
@@ -127,7 +135,7 @@ def stream_dedup_admissions(spark: SparkSession, base_dir: str, source: str | No
     The ids already passed live in the checkpointed state store, so a restart
     never emits an id twice; the file sink commits each micro-batch once.
     """
-    folder, file_glob = _source(base_dir, source)
+    folder, file_glob = _source(spark, base_dir, source)
     checkpoint, sink = _locations(spark, "dedup_admissions", f"{folder}/{file_glob}",
                                   checkpoint, sink)
     first_seen = (read_admission_stream(spark, folder, file_glob)
@@ -146,7 +154,7 @@ def stream_null_profile(spark: SparkSession, base_dir: str, source: str | None =
     One running aggregate row (rows seen and NULLs per column) is the only
     state; each micro-batch rewrites the 28-row profile.
     """
-    folder, file_glob = _source(base_dir, source)
+    folder, file_glob = _source(spark, base_dir, source)
     checkpoint, sink = _locations(spark, "null_profile", f"{folder}/{file_glob}",
                                   checkpoint, sink)
     stream = read_admission_stream(spark, folder, file_glob)
@@ -180,7 +188,7 @@ def stream_fact_immigration(spark: SparkSession, base_dir: str, source: str | No
     state codes come from the static temperature and demographics tables,
     computed once and joined to each micro-batch as a stream-static semi join.
     """
-    folder, file_glob = _source(base_dir, source)
+    folder, file_glob = _source(spark, base_dir, source)
     checkpoint, sink = _locations(spark, "fact_immigration", f"{folder}/{file_glob}",
                                   checkpoint, sink)
     src = Inputs(spark, base_dir)

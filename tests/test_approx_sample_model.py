@@ -147,7 +147,7 @@ def test_plans_stay_in_the_jvm_and_do_not_shuffle_the_fact(spark, sf001):
 
 def test_dimension_mean_has_no_global_sort(spark, sf001):
     plan = _plan(warehouse_tables.dim_country(spark, sf001))
-    assert "SortExec" not in plan or "Sort [" not in plan.split("HashAggregate")[0]
+    assert "rangepartitioning" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):

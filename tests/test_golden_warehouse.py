@@ -148,9 +148,9 @@ def test_foreign_key_check_reports_each_orphan(spark):
     t = build(spark)
     # A fact row made up for the test, orphaned on every foreign key.
     bad = spark.createDataFrame([(
-        999999, "B2019", "1000", 1995, 25, "Dude", "1000", "OTT", "ON", 10,
-        D(1970, 1, 2), D(1970, 1, 2), D(1970, 1, 2), None, None, D(1970, 1, 2), None, "1",
-        1, 2020, 5)], FACT_IMMIGRATION.schema)
+        777001, "Q7", "881", 1980, 36, "X", "882", "P99", "Z9", 8,
+        D(2031, 3, 4), D(2031, 3, 9), D(2031, 3, 5), None, None, D(2031, 9, 1), None, "55501",
+        1, 2031, 3)], FACT_IMMIGRATION.schema)
     fact = t["fact_immigration"].unionByName(bad)
     report = {r.column_name: r for r in
               q.check_foreign_keys(fact, t, FACT_IMMIGRATION.foreign_keys).collect()}
@@ -159,7 +159,7 @@ def test_foreign_key_check_reports_each_orphan(spark):
     clean = q.check_foreign_keys(t["fact_immigration"], t, FACT_IMMIGRATION.foreign_keys)
     assert all(r.passed for r in clean.collect())
     rows_ = q.orphan_rows(fact, t, FACT_IMMIGRATION.foreign_keys).collect()
-    assert [r.immigrant_id for r in rows_] == [999999]
+    assert [r.immigrant_id for r in rows_] == [777001]
     assert sorted(rows_[0].orphan_columns) == sorted(fk.column for fk in
                                                      FACT_IMMIGRATION.foreign_keys)
     assert q.orphan_rows(t["fact_immigration"], t, FACT_IMMIGRATION.foreign_keys).count() == 0
