@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -46,22 +47,11 @@ def load_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
             for token, i in vocabulary.items() if token not in special}, special
 
 
-class TokenEncoder:
-    """Encodes texts; shipped to tasks as the file's content and built there on first use."""
-
-    def __init__(self, definition: str):
-        self.definition = definition
-        self.encoding = None
-
-    def __getstate__(self):
-        return {"definition": self.definition, "encoding": None}
-
-    def encode(self, text: str) -> bytes:
-        if self.encoding is None:
-            ranks, special = load_ranks(self.definition)
-            self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                              special_tokens=special)
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+@lru_cache(maxsize=1)
+def encoding_of(definition: str) -> tiktoken.Encoding:
+    """The encoder of a definition; a Python worker keeps it for all its tasks."""
+    ranks, special = load_ranks(definition)
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: Column, tokenizer: str) -> Column:
@@ -70,10 +60,13 @@ def token_ids(text: Column, tokenizer: str) -> Column:
     `tokenizer` is the path of a byte-level BPE definition, read where this is called.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        encoder = TokenEncoder(f.read())
+        definition = f.read()
 
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
+        encoding = encoding_of(definition)
+        return pa.array(
+            (encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4").tobytes()
+             for t in texts), pa.binary())
 
     return encode(text)
