@@ -33,23 +33,23 @@ def word_hashes(line: Column) -> Column:
 
 
 def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Lines of at least five words: place (doc, row, line), key, size and shingles.
+    """All lines: place (doc, row, line), key, size and shingles.
 
     `key` is one for lines of equal words; `place` orders lines by document id, then
-    by position.
+    by position.  Shorter lines have a size of 0: leave them out once the lines are
+    stored, since a filter here would compute all words twice.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc"),
                        F.split(text_or_empty(text), "\n").alias("lines"))
     lines = rows.select("row", "doc", F.posexplode("lines").alias("line", "content"))
     hashed = lines.select(F.struct("doc", "row", "line").alias("place"),
                           word_hashes(F.col("content")).alias("words"))
-    long = hashed.where(F.size("words") >= SHINGLE_WORDS)
     words = F.col("words")
     shingles = F.transform(
-        F.slice(words, 1, F.size(words) - (SHINGLE_WORDS - 1)),
+        F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda w, i: F.hash(w, *[words[i + k] for k in range(1, SHINGLE_WORDS)]))
-    return (long.select("place", F.xxhash64("words").alias("key"),
-                        F.array_distinct(shingles).alias("shingles"))
+    return (hashed.select("place", F.xxhash64("words").alias("key"),
+                          F.array_distinct(shingles).alias("shingles"))
             .withColumn("size", F.size("shingles")))
 
 
@@ -77,12 +77,12 @@ def similar_earlier_lines(lines: DataFrame) -> DataFrame:
         s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))
     prefix = F.slice(ordered, 1, (F.col("size") - F.ceil(F.col("size") * THRESHOLD / 100.0 - 1e-9)
                                   + 1).cast("int"))
-    rarest = lines.select("key", F.posexplode(prefix).alias("at", "shingle"))
+    prefixes = materialize(lines.select("key", "size", prefix.alias("prefix")))
+    rarest = prefixes.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
     # Most rare shingles stand in one line only; just the shared ones go on.
     shared = materialize(rarest.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
                          .where("a != b").select("shingle"))
-    entries = materialize(lines.select("key", "size", F.posexplode(prefix).alias("at", "shingle"))
-                          .join(shared, "shingle", "left_semi").distinct())
+    entries = materialize(rarest.join(shared, "shingle", "left_semi").distinct())
     bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, pmod(s, 64)))")
     firsts = lines.join(entries.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.min("place").alias("first"), F.min("shingles").alias("shingles")).select("key", "first", bits.alias("bits"))
@@ -118,7 +118,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     stay as they are; every row stays.  The input is read more than once and must be
     a stored table.  An input column `n_removed` is replaced.
     """
-    lines = materialize(split_lines(docs, text, doc_id))
+    lines = materialize(split_lines(docs, text, doc_id)).where("size > 0")
     firsts = lines.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     similar = similar_earlier_lines(lines).withColumn("similar", F.lit(True))
     doomed = firsts.join(similar, "key", "left").where("n > 1 OR similar")
