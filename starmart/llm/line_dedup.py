@@ -77,15 +77,15 @@ def similar_earlier_lines(lines: DataFrame) -> DataFrame:
         s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))
     prefix = F.slice(ordered, 1, (F.col("size") - F.ceil(F.col("size") * THRESHOLD / 100.0 - 1e-9)
                                   + 1).cast("int"))
-    prefixes = materialize(lines.select("key", "size", prefix.alias("prefix")))
+    bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, pmod(s, 64)))")
+    prefixes = materialize(lines.select("key", "place", "size", prefix.alias("prefix"), bits.alias("bits")))
     rarest = prefixes.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
     # Most rare shingles stand in one line only; just the shared ones go on.
-    shared = materialize(rarest.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-                         .where("a != b").select("shingle"))
+    shared = materialize(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("shingle"))
     entries = materialize(rarest.join(shared, "shingle", "left_semi").distinct())
-    bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, pmod(s, 64)))")
-    firsts = lines.join(entries.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
-        F.min("place").alias("first"), F.min("shingles").alias("shingles")).select("key", "first", bits.alias("bits"))
+    firsts = (prefixes.join(entries.select("key").distinct(), "key", "left_semi").groupBy("key")
+              .agg(F.min("place").alias("first"), F.min("bits").alias("bits")))
     entries = materialize(entries.join(firsts, "key"))
     a, b = entries.alias("a"), entries.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
@@ -122,10 +122,11 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     firsts = lines.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     similar = similar_earlier_lines(lines).withColumn("similar", F.lit(True))
     doomed = firsts.join(similar, "key", "left").where("n > 1 OR similar")
-    removed = (lines.select("key", "place").join(doomed, "key")
-               .where(F.col("similar") | (F.col("place") != F.col("first")))
-               .groupBy(F.col("place.row").alias("__row"))
-               .agg(F.collect_list("place.line").alias("__gone")))
+    # Stored, so that no shuffle files of lines remain when the texts are shuffled.
+    removed = materialize(lines.select("key", "place").join(doomed, "key")
+                          .where(F.col("similar") | (F.col("place") != F.col("first")))
+                          .groupBy(F.col("place.row").alias("__row"))
+                          .agg(F.collect_list("place.line").alias("__gone")))
     marked = docs.withColumn("__row", F.monotonically_increasing_id()).join(removed, "__row", "left")
     kept = F.array_join(F.filter(
         F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
