@@ -6,6 +6,10 @@ their rarest few (prefix filter), have similar sizes (length filter), enough shi
 left from the shared one on (positional filter) and few differing bits in a parity
 bitmap, which never exceed the differing shingles.  What passes is verified on the
 full sets.
+
+One earlier match is enough to remove a line.  So lines are compared with a few early
+ones of each shared shingle first, and only those that match none of them with all
+others: a large group of similar lines does not produce all its pairs.
 """
 
 from __future__ import annotations
@@ -24,11 +28,13 @@ SHINGLE_WORDS = 5
 THRESHOLD = 80
 # Shingles are counted by hash in a table of this fixed size.
 COUNT_CELLS = 4096
+# Early lines of each shared shingle that all others are compared with first.
+PIVOTS = 8
 
 
 def word_hashes(line: Column) -> Column:
     """Hashes of the words of a line: letters and digits, in lower case."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -53,14 +59,17 @@ def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
             .withColumn("size", F.size("shingles")))
 
 
+def _cell(shingle: Column) -> Column:
+    return F.lit(COUNT_CELLS - 1).bitwiseAND(shingle)
+
+
 def rarity_table(lines: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash cell are, on a logarithmic scale."""
-    cell = F.pmod("shingle", F.lit(COUNT_CELLS)).alias("cell")
-    counted = (lines.select(F.explode("shingles").alias("shingle")).groupBy(cell)
-               .agg(F.count(F.lit(1)).alias("n")).collect())
+    """How common the shingles of each hash cell are, in steps above the range of a shingle."""
+    counted = (lines.select(F.explode("shingles").alias("shingle"))
+               .groupBy(_cell(F.col("shingle")).alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect())
     table = np.zeros(COUNT_CELLS, dtype=np.int64)
     for cell_number, n in counted:
-        table[cell_number] = round(8 * math.log2(n))
+        table[cell_number] = round(8 * math.log2(n)) << 33
     return table
 
 
@@ -69,36 +78,36 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * THRESHOLD / (100.0 + THRESHOLD) - 1e-9)
 
 
-def similar_earlier_lines(lines: DataFrame) -> DataFrame:
-    """Keys of lines similar to a different line whose first occurrence is earlier."""
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per key: first place, number of lines, size, rarest shingles and bitmap."""
     common = F.lit(rarity_table(lines))
-    ordered = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(
-        F.get(common, F.pmod(s, F.lit(COUNT_CELLS))), 32).bitwiseOR(
-        s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))))
+    ordered = F.sort_array(F.transform("shingles", lambda s: F.get(common, _cell(s)) + s))
     prefix = F.slice(ordered, 1, (F.col("size") - F.ceil(F.col("size") * THRESHOLD / 100.0 - 1e-9)
                                   + 1).cast("int"))
-    bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, pmod(s, 64)))")
-    prefixes = materialize(lines.select("key", "place", "size", prefix.alias("prefix"), bits.alias("bits")))
-    rarest = prefixes.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
-    # Most rare shingles stand in one line only; just the shared ones go on.
-    shared = materialize(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("shingle"))
-    entries = materialize(rarest.join(shared, "shingle", "left_semi").distinct())
-    firsts = (prefixes.join(entries.select("key").distinct(), "key", "left_semi").groupBy("key")
-              .agg(F.min("place").alias("first"), F.min("bits").alias("bits")))
-    entries = materialize(entries.join(firsts, "key"))
-    a, b = entries.alias("a"), entries.alias("b")
+    bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, s))")
+    return (lines.select("key", "place", "size", prefix.alias("prefix"), bits.alias("bits")).groupBy("key")
+            .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"),
+                 F.first("prefix").alias("prefix"), F.first("bits").alias("bits")))
+
+
+def _possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(earlier, key) of entries with a common shingle that pass all filters."""
     size_a, size_b = F.col("a.size"), F.col("b.size")
     overlap = _least_overlap(size_a, size_b)
     left = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    pairs = materialize(a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
-                               & (F.col("a.first") < F.col("b.first"))
-                               & (size_a * 100 >= size_b * THRESHOLD)
-                               & (size_b * 100 >= size_a * THRESHOLD)
-                               & (left + F.least("a.at", "b.at") >= overlap)
-                               & (differing <= size_a + size_b - 2 * overlap))
-                        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("key")).distinct())
+    return materialize(
+        earlier.alias("a").join(later.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
+                                & (F.col("a.first") < F.col("b.first"))
+                                & (size_a * 100 >= size_b * THRESHOLD)
+                                & (size_b * 100 >= size_a * THRESHOLD)
+                                & (left + F.least("a.at", "b.at") >= overlap)
+                                & (differing <= size_a + size_b - 2 * overlap))
+        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("key")).distinct())
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keys of the later lines whose pair reaches the threshold on the full sets."""
     paired = pairs.select("key").union(pairs.select("earlier")).distinct()
     sets = materialize(lines.join(paired, "key", "left_semi").select("key", "shingles")
                        .dropDuplicates(["key"]))
@@ -106,7 +115,23 @@ def similar_earlier_lines(lines: DataFrame) -> DataFrame:
                                                      F.col("shingles").alias("others")), "earlier"))
     same = F.size(F.array_intersect("shingles", "others"))
     union = F.size("shingles") + F.size("others") - same
-    return both.where(same * 100 >= union * THRESHOLD).select("key").distinct()
+    return materialize(both.where(same * 100 >= union * THRESHOLD).select("key").distinct())
+
+
+def similar_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Keys of lines similar to a different line whose first occurrence is earlier."""
+    rarest = distinct.select("key", F.posexplode("prefix").alias("at", "shingle"))
+    # Most rare shingles stand in one line only; just the shared ones go on.
+    shared = materialize(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("shingle"))
+    entries = materialize(materialize(rarest.join(shared, "shingle", "left_semi"))
+                          .join(distinct.select("key", "first", "size", "bits"), "key"))
+    early = F.min(F.struct("first", "key", "at", "size", "bits")).alias("early")
+    pivots = (entries.groupBy("shingle", F.pmod("key", F.lit(PIVOTS)).alias("part")).agg(early)
+              .select("shingle", "early.*"))
+    similar = _verified(_possible_pairs(pivots, entries), lines)
+    unmatched = entries.join(similar, "key", "left_anti")
+    return similar.union(_verified(_possible_pairs(entries, unmatched), lines))
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -119,9 +144,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     a stored table.  An input column `n_removed` is replaced.
     """
     lines = materialize(split_lines(docs, text, doc_id)).where("size > 0")
-    firsts = lines.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    similar = similar_earlier_lines(lines).withColumn("similar", F.lit(True))
-    doomed = firsts.join(similar, "key", "left").where("n > 1 OR similar")
+    distinct = materialize(distinct_lines(lines))
+    similar = similar_earlier_lines(lines, distinct).withColumn("similar", F.lit(True))
+    doomed = distinct.select("key", "first", "n").join(similar, "key", "left").where("n > 1 OR similar")
     # Stored, so that no shuffle files of lines remain when the texts are shuffled.
     removed = materialize(lines.select("key", "place").join(doomed, "key")
                           .where(F.col("similar") | (F.col("place") != F.col("first")))
