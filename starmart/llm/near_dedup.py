@@ -3,7 +3,9 @@
 Each document's set of word shingles gives MinHash samples.  Bands of samples gather
 candidates.  The samples are also folded into a parity bitmap, the odd sketch, in
 which two documents differ in few bits only if they are very similar; that filters
-candidates without their sets.  What passes is confirmed on the full sets.
+candidates without their sets.  A second bitmap, of the parity of all shingles, never
+differs in more bits than the sets do in shingles; it settles short texts that share a
+passage, which samples alone can't tell apart.  What passes is confirmed on the full sets.
 
 Documents with equal sets count as one from the start.  Within a band's group,
 documents are first linked to one member; only pairs that are not connected by then
@@ -12,6 +14,9 @@ are compared, so a large group of copies does not produce all its pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +38,11 @@ SKETCH_WORDS = 4
 MOST_DIFFERING = 56
 # Links that a document gets to the leaders of its groups, the most alike first.
 STAR_LINKS = 2
-HEAD_ROUNDS = 1
 SIGNATURE = pa.struct([
     ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("shingles", pa.list_(pa.int32())),
-    ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+    ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 SIGNATURE_TYPE = ("struct<n_shingles:bigint,set_key:bigint,shingles:array<int>,"
-                  "bands:array<bigint>,sketch:array<bigint>>")
+                  "bands:array<bigint>,sketch:array<bigint>,parity:array<bigint>>")
 
 
 def shingle_sets(batch: TextBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +94,13 @@ def _signatures(batch: TextBatch, size: int) -> pa.Array:
         bit = mix(samples[k] + np.uint64(k + 1)) >> np.uint64(56)
         sketch[np.arange(n), (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
 
+    parity = np.zeros((n, SKETCH_WORDS), dtype=np.uint64)
+    if len(full):
+        bit = mix(hashes) >> np.uint64(56)
+        flag, word = np.uint64(1) << (bit & np.uint64(63)), bit >> np.uint64(6)
+        for w in range(SKETCH_WORDS):
+            parity[full, w] = np.bitwise_xor.reduceat(np.where(word == w, flag, np.uint64(0)), cuts)
+
     def lists(values: np.ndarray, each: int) -> pa.Array:
         return pa.ListArray.from_arrays(
             pa.array(np.arange(n + 1) * each, pa.int32()), pa.array(values.ravel().view(np.int64)))
@@ -99,11 +110,11 @@ def _signatures(batch: TextBatch, size: int) -> pa.Array:
         pa.array(ends, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
     return pa.StructArray.from_arrays(
         [pa.array(counts, pa.int64()), pa.array(keys.view(np.int64)), shingles,
-         lists(bands, BANDS), lists(sketch, SKETCH_WORDS)], fields=list(SIGNATURE))
+         lists(bands, BANDS), lists(sketch, SKETCH_WORDS), lists(parity, SKETCH_WORDS)], fields=list(SIGNATURE))
 
 
 def signature(text: Column, shingle_words: int) -> Column:
-    """Struct of n_shingles, set_key (equal for equal sets), shingles, bands and sketch.
+    """Struct of n_shingles, set_key (equal for equal sets), shingles, bands, sketch and parity.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.
     """
@@ -115,17 +126,18 @@ def signature(text: Column, shingle_words: int) -> Column:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two rows may reach the threshold, by their sizes and odd sketches."""
+    """Whether two rows may reach the threshold, by their sizes and bitmaps."""
     sizes = [F.col(f"{r}.n_shingles") for r in (a, b)]
     return ((sizes[0] * 100 >= sizes[1] * THRESHOLD) & (sizes[1] * 100 >= sizes[0] * THRESHOLD)
-            & (_differing(a, b) <= MOST_DIFFERING))
+            & (_differing(a, b, "parity") * (100 + THRESHOLD) <= (sizes[0] + sizes[1]) * (100 - THRESHOLD))
+            & (_differing(a, b, "sketch") <= MOST_DIFFERING))
 
 
-def _differing(a: str, b: str) -> Column:
-    """Bits in which two odd sketches differ."""
-    return sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                for i in range(1, SKETCH_WORDS)),
-               F.bit_count(F.col(f"{a}.sketch")[0].bitwiseXOR(F.col(f"{b}.sketch")[0])))
+def _differing(a: str, b: str, bitmap: str) -> Column:
+    """Bits in which the bitmaps of two rows differ."""
+    words = [F.bit_count(F.col(f"{a}.{bitmap}")[i].bitwiseXOR(F.col(f"{b}.{bitmap}")[i]))
+             for i in range(SKETCH_WORDS)]
+    return reduce(add, words)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,59 +153,56 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar_sets(signed: DataFrame) -> DataFrame:
     """(node, component) for every set_key of `signed` that is linked with another one."""
-    one = signed.where("n_shingles > 0").select("set_key", "n_shingles", "bands", "sketch") \
-        .dropDuplicates(["set_key"])
-    entries = one.select("set_key", "n_shingles", "sketch", F.posexplode("bands").alias("at", "band"))
-    group = F.xxhash64("at", "band")
-    entries = entries.select(group.alias("band"), "set_key", "n_shingles", "sketch")
-    # A leader per group, another one in each of a document's groups.
-    leaders = (entries.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("band", "set_key").alias("order"), "set_key", "n_shingles", "sketch"))
-        .alias("leader"), F.count(F.lit(1)).alias("members"))
-        .where("members > 1").select("band", "leader.*"))
-    groups = materialize(entries.join(leaders.select("band"), "band", "left_semi"))
-    leaders = materialize(leaders)
-    stars = (groups.alias("m").join(leaders.alias("l"), "band")
-             .where((F.col("m.set_key") != F.col("l.set_key")) & _alike("m", "l"))
-             .groupBy(F.col("m.set_key").alias("a"))
-             .agg(F.sort_array(F.collect_set(F.struct(
-                 _differing("m", "l").alias("bits"), F.col("l.set_key").alias("b")))).alias("near"))
+    one = materialize(signed.where("n_shingles > 0")
+                      .select("set_key", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["set_key"]))
+    bitmaps = one.drop("bands")
+    entries = one.select("set_key", F.explode("bands").alias("band"))
+    # XOR with the band's own hash picks another leader in each of a document's groups.
+    mixed_key = F.col("set_key").bitwiseXOR(F.col("band"))
+    leaders = (entries.groupBy("band").agg(F.min(mixed_key).alias("least"), F.count(F.lit(1)).alias("members"))
+               .where("members > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("leader")))
+    groups = materialize(entries.join(leaders, "band"))
+    to_leaders = groups.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
+    stars = (to_leaders.distinct()
+             .join(bitmaps.alias("m"), F.col("a") == F.col("m.set_key"))
+             .join(bitmaps.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
+             .groupBy("a")
+             .agg(F.sort_array(F.collect_list(F.struct(
+                 _differing("m", "l", "sketch").alias("bits"), "b"))).alias("near"))
              .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
     links = materialize(confirmed(materialize(stars), signed))
     known = connected_components(links)
     # Components that still share groups are first linked through one member each; the
     # comparison of all members across components after that misses no link.
-    for turn in range(HEAD_ROUNDS):
-        apart = _unconnected(groups, known)
-        member = F.struct(F.xxhash64("band", "set_key", F.lit(turn)).alias("order"),
-                          "set_key", "n_shingles", "sketch")
-        heads = materialize(apart.groupBy("band", "component").agg(F.min(member).alias("head"))
-                            .select("band", "component", "head.*"))
-        more = materialize(confirmed(materialize(_across(heads)), signed))
-        if more.isEmpty():
-            break
+    apart = _unconnected(groups, known)
+    heads = (apart.groupBy("band", "component").agg(F.max(mixed_key).alias("most"))
+             .select("band", "component", F.col("most").bitwiseXOR(F.col("band")).alias("set_key")))
+    more = materialize(confirmed(_across(heads, bitmaps), signed))
+    if not more.isEmpty():
         links = links.union(more)
         known = connected_components(links)
-    apart = _unconnected(groups, known)
-    more = materialize(confirmed(materialize(_across(apart)), signed))
+        apart = _unconnected(groups, known)
+    more = materialize(confirmed(_across(apart, bitmaps), signed))
     return known if more.isEmpty() else connected_components(links.union(more))
 
 
 def _unconnected(groups: DataFrame, known: DataFrame) -> DataFrame:
     """Members, with their component, of groups that hold more than one component."""
     labelled = (groups.join(known.withColumnRenamed("node", "set_key"), "set_key", "left")
-                .withColumn("component", F.coalesce("component", "set_key")))
+                .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
     mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("band"))
     return materialize(labelled.join(mixed, "band", "left_semi"))
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Pairs (a, b) of possibly similar members of one group in different components."""
-    return (members.alias("x").join(members.alias("y"), "band")
-            .where((F.col("x.set_key") < F.col("y.set_key"))
-                   & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
-            .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
+    full = materialize(members.join(bitmaps, "set_key"))
+    return materialize(
+        full.alias("x").join(full.alias("y"), "band")
+        .where((F.col("x.set_key") < F.col("y.set_key"))
+               & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
+        .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
 
 
 def mark_near_duplicates(docs: DataFrame, shingle_words: int = 5, text: str = "text",

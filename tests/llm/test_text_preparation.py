@@ -172,6 +172,53 @@ def test_near_duplicates_group_copies(docs):
     assert rows[0].n_shingles == 0 and rows[3].n_shingles == 1
 
 
+@pytest.fixture(scope="module")
+def variants(spark, scratch):
+    """Texts that share a passage and have from none to many words exchanged."""
+    pick = random.Random(7)
+    rows = []
+    for group in range(4):
+        base = _words(50 + group, 60)
+        for i in range(40):
+            words = list(base)
+            for at in pick.sample(range(60), pick.choice([0, 1, 1, 2, 3, 8, 20])):
+                words[at] = f"w{pick.randrange(10 ** 9)}"
+            rows.append((pick.randrange(10 ** 6), " ".join(words)))
+    path = os.path.join(scratch, "variants")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _similar(a: set, b: set) -> bool:
+    return len(a & b) * 100 >= len(a | b) * 80
+
+
+def _shingles(text: str, size: int) -> set:
+    words = text.split()
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def test_line_dedup_equals_comparing_all_lines(variants):
+    found = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(variants).collect()}
+    lines = [(r.doc_id, _shingles(r.text, 5)) for r in variants.orderBy("doc_id").collect()]
+    expected = {doc: int(any(_similar(own, other) for _, other in lines[:i]))
+                for i, (doc, own) in enumerate(lines)}
+    assert found == expected
+    assert 0 < sum(expected.values()) < len(expected)
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_equal_components_of_all_pairs(variants, size):
+    sets = {r.doc_id: _shingles(r.text, size) for r in variants.collect()}
+    component = {doc: doc for doc in sets}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if _similar(sets[a], sets[b])]
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    marked = near_dedup.mark_near_duplicates(variants, shingle_words=size).collect()
+    assert {r.doc_id: r.component_id for r in marked} == component
+
+
 def test_quality_removes_lines_frequent_in_one_host(spark, docs, scratch):
     own = [" ".join(_words(100 + i, 70)) for i in range(6)]
     rows = [(i, "Menu 7 home\n" + t, "a") for i, t in enumerate(own)] + [(9, "Menu 8 home\n" + own[0], "b")]
