@@ -38,6 +38,8 @@ SKETCH_WORDS = 4
 MOST_DIFFERING = 56
 # Links that a document gets to the leaders of its groups, the most alike first.
 STAR_LINKS = 2
+# Members of each group that those of other components are compared with before all are.
+PIVOTS = 16
 SIGNATURE = pa.struct([
     ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("shingles", pa.list_(pa.int32())),
     ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
@@ -155,7 +157,6 @@ def similar_sets(signed: DataFrame) -> DataFrame:
     """(node, component) for every set_key of `signed` that is linked with another one."""
     one = materialize(signed.where("n_shingles > 0")
                       .select("set_key", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["set_key"]))
-    bitmaps = one.drop("bands")
     entries = one.select("set_key", F.explode("bands").alias("band"))
     # XOR with the band's own hash picks another leader in each of a document's groups.
     mixed_key = F.col("set_key").bitwiseXOR(F.col("band"))
@@ -164,25 +165,28 @@ def similar_sets(signed: DataFrame) -> DataFrame:
     groups = materialize(entries.join(leaders, "band"))
     to_leaders = groups.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
     stars = (to_leaders.distinct()
-             .join(bitmaps.alias("m"), F.col("a") == F.col("m.set_key"))
-             .join(bitmaps.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
+             .join(one.alias("m"), F.col("a") == F.col("m.set_key"))
+             .join(one.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
              .groupBy("a")
              .agg(F.sort_array(F.collect_list(F.struct(
                  _differing("m", "l", "sketch").alias("bits"), "b"))).alias("near"))
              .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
     links = materialize(confirmed(materialize(stars), signed))
     known = connected_components(links)
-    # Components that still share groups are first linked through one member each; the
+    # Components that still share groups are first linked through a few members each; the
     # comparison of all members across components after that misses no link.
-    apart = _unconnected(groups, known)
-    heads = (apart.groupBy("band", "component").agg(F.max(mixed_key).alias("most"))
-             .select("band", "component", F.col("most").bitwiseXOR(F.col("band")).alias("set_key")))
-    more = materialize(confirmed(_across(heads, bitmaps), signed))
+    apart = _unconnected(groups, known).join(one, "set_key")
+    member = F.struct(F.xxhash64("set_key", "band").alias("order"), *apart.columns)
+    pivots = (apart.groupBy("band", F.pmod("set_key", F.lit(PIVOTS)).alias("part"))
+              .agg(F.min(member).alias("pivot")).select("pivot.*"))
+    more = materialize(confirmed(_across(apart, pivots), signed))
     if not more.isEmpty():
         links = links.union(more)
         known = connected_components(links)
-        apart = _unconnected(groups, known)
-    more = materialize(confirmed(_across(apart, bitmaps), signed))
+        apart = _unconnected(groups, known).join(one, "set_key")
+    first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
+    once = (F.col("x.set_key") < F.col("y.set_key")) & first_shared
+    more = materialize(confirmed(_across(apart, apart, once), signed))
     return known if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -195,14 +199,17 @@ def _unconnected(groups: DataFrame, known: DataFrame) -> DataFrame:
     return materialize(labelled.join(mixed, "band", "left_semi"))
 
 
-def _across(members: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Pairs (a, b) of possibly similar members of one group in different components."""
-    full = materialize(members.join(bitmaps, "set_key"))
+def _across(members: DataFrame, others: DataFrame, once: Column | None = None) -> DataFrame:
+    """Pairs (a, b) of possibly similar members of one group in different components.
+
+    `once` says which of the groups and orders a pair is found in makes it.
+    """
+    alike = (F.col("x.component") != F.col("y.component")) & _alike("x", "y")
+    x, y = F.col("x.set_key"), F.col("y.set_key")
     return materialize(
-        full.alias("x").join(full.alias("y"), "band")
-        .where((F.col("x.set_key") < F.col("y.set_key"))
-               & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
-        .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
+        members.alias("x").join(others.alias("y"), (F.col("x.band") == F.col("y.band"))
+                                & (alike if once is None else alike & once))
+        .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct())
 
 
 def mark_near_duplicates(docs: DataFrame, shingle_words: int = 5, text: str = "text",
