@@ -32,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = remove_repeated_lines(docs)
     changed = F.col("n_removed") > 0
-    return (cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    return (cleaned.where(~changed | F.col("text").rlike(r"[\p{L}\p{N}]"))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

@@ -42,8 +42,9 @@ def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """All lines: place (doc, row, line), key, size and shingles.
 
     `key` is one for lines of equal words; `place` orders lines by document id, then
-    by position.  Shorter lines have a size of 0: leave them out once the lines are
-    stored, since a filter here would compute all words twice.
+    by position.  Lines under five words have no shingles, only their key.  Lines
+    without words have a NULL key: leave them out once the lines are stored, since a
+    filter here would compute all words twice.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc"),
                        F.split(text_or_empty(text), "\n").alias("lines"))
@@ -54,7 +55,7 @@ def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     shingles = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda w, i: F.hash(w, *[words[i + k] for k in range(1, SHINGLE_WORDS)]))
-    return (hashed.select("place", F.xxhash64("words").alias("key"),
+    return (hashed.select("place", F.when(F.size(words) > 0, F.xxhash64(words)).alias("key"),
                           F.array_distinct(shingles).alias("shingles"))
             .withColumn("size", F.size("shingles")))
 
@@ -139,11 +140,12 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     A line goes when an earlier line of the table, by document id and position, has
     the same words or a Jaccard similarity of at least 0.8 on five-word shingles.
-    Lines under five words have no shingles and always stay.  NULL and empty texts
-    stay as they are; every row stays.  The input is read more than once and must be
-    a stored table.  An input column `n_removed` is replaced.
+    Lines under five words have no shingles and go only if they have the same words.
+    Lines without words always stay, and so do NULL and empty texts and every row.
+    The input is read more than once and must be a stored table.  An input column
+    `n_removed` is replaced.
     """
-    lines = materialize(split_lines(docs, text, doc_id)).where("size > 0")
+    lines = materialize(split_lines(docs, text, doc_id)).where("key IS NOT NULL")
     distinct = materialize(distinct_lines(lines))
     similar = similar_earlier_lines(lines, distinct).withColumn("similar", F.lit(True))
     doomed = distinct.select("key", "first", "n").join(similar, "key", "left").where("n > 1 OR similar")

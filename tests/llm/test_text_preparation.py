@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import (
     chat,
     decontamination,
@@ -165,6 +166,19 @@ def test_line_dedup_removes_later_near_copies_only(docs, texts):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_removes_repeats_of_short_lines(spark, scratch):
+    text = "Read more\n***\n今天天气很好我们去公园散步\none two three four five six"
+    rows = [(1, text, 0), (2, "read MORE!\nmore read\nread more more", 0), (3, text, 0), (4, "***", 3)]
+    path = os.path.join(scratch, "short_lines")
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(path)
+    stored = spark.read.parquet(path)
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(stored).collect()}
+    assert found == {1: (text, 0), 2: ("more read\nread more more", 1), 3: ("***", 3), 4: ("***", 0)}
+    # A full copy leaves no words, so the document goes.
+    left = corpus_pipeline.drop_repeated_lines(spark, stored, "").collect()
+    assert sorted(r.doc_id for r in left) == [1, 2, 4]
+
+
 def test_near_duplicates_group_copies(docs):
     rows = {r.doc_id: r for r in near_dedup.mark_near_duplicates(docs).collect()}
     assert [rows[i].component_id for i in (4, 5, 6)] == [4, 4, 4]
