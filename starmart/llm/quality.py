@@ -1,7 +1,8 @@
 """Document quality from line frequency across documents and counts within a text.
 
-Lines that stand in many documents of one host are menus, notices and templates.
+Lines that stand in a large share of one host's texts are menus, notices and templates.
 They are removed, and a document that loses most of its text with them is rejected.
+Copies of a text count once, so that its lines don't become frequent by them.
 Counts within the text reject very short and very repetitive documents first.
 """
 
@@ -17,8 +18,10 @@ from starmart.llm.frames import put_columns, read_table, text_or_empty
 from starmart.llm.spans import SpanHasher, TextBatch, mix, text_batches
 from starmart.operators.joins import materialize
 
-# A line in more documents of one host than this is boilerplate.
-MAX_DOCUMENTS = 50
+# A line in more than this share of one host's different texts is boilerplate,
+MAX_SHARE = 0.05
+# unless it stands in this many of them or fewer.
+MAX_DOCUMENTS = 5
 # A document is depleted when less than this share of its characters is left.
 LEAST_LEFT = 0.3
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -78,16 +81,26 @@ def _lines(text: str) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def frequent_lines(docs: DataFrame, host: str, text: str, max_documents: int) -> DataFrame:
-    """Hashes (`line_key`) of lines found in more than `max_documents` documents of one host.
+def frequent_lines(docs: DataFrame, host: str, text: str, max_documents: int,
+                   max_share: float) -> DataFrame:
+    """Hashes (`line_key`) of lines frequent in the different texts of one host.
 
-    A document counts once per line.  Counts are combined before the shuffle, so a
-    line of any frequency costs one row per task.
+    They stand in more than `max_documents` and more than the share `max_share` of
+    them.  Texts of equal normalized lines count as one, and a text counts once per
+    line.  Counts are combined before the shuffle, so a line of any frequency costs
+    one row per task.
     """
     keys = F.array_distinct(F.transform(_lines(text), lambda l: _line_key(F.col(host), l)))
-    return (docs.select(F.explode(keys).alias("line_key")).groupBy("line_key")
-            .agg(F.count(F.lit(1)).alias("documents"))
-            .where(F.col("documents") > max_documents).select("line_key"))
+    texts = (docs.select(F.xxhash64(host).alias("host_key"), keys.alias("keys"))
+             .groupBy("host_key", F.xxhash64("keys").alias("text_key")).agg(F.first("keys").alias("keys")))
+    # The NULL key stands in every text and so counts the texts of a host.
+    every = F.array_append("keys", F.lit(None).cast("long"))
+    counts = materialize(texts.select("host_key", F.explode(every).alias("line_key"))
+                         .groupBy("host_key", "line_key").agg(F.count(F.lit(1)).alias("documents"))
+                         .where((F.col("documents") > max_documents) | F.col("line_key").isNull()))
+    hosts = counts.where("line_key IS NULL").select("host_key", F.col("documents").alias("texts"))
+    return (counts.where("line_key IS NOT NULL").join(hosts, "host_key")
+            .where(F.col("documents") > F.col("texts") * max_share).select("line_key"))
 
 
 def _line_key(host: Column, line: Column) -> Column:
@@ -95,16 +108,17 @@ def _line_key(host: Column, line: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, host: str = "source", text: str = "text",
-                  max_documents: int = MAX_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
+                  max_documents: int = MAX_DOCUMENTS, least_left: float = LEAST_LEFT,
+                  max_share: float = MAX_SHARE) -> DataFrame:
     """`docs` without `text`, with clean_text, left, the COUNTS columns, base_failed and kept.
 
-    `clean_text` is the text without frequent lines, `left` the share of its
-    characters that stayed (1 for an empty text).  base_failed: fewer than 50 words,
+    `clean_text` is the text without frequent lines (see `frequent_lines`), `left` the
+    share of its characters that stayed (1 for an empty text).  base_failed: fewer than 50 words,
     or over half of them in repeated 3-word windows.  kept: neither base_failed nor
     depleted.  NULL texts are empty, a NULL host is a host of its own, every row
     stays, and input columns named like a result are replaced.
     """
-    frequent = materialize(frequent_lines(docs, host, text, max_documents))
+    frequent = materialize(frequent_lines(docs, host, text, max_documents, max_share))
     results = {"clean_text", "left", "base_failed", "kept", *COUNTS}
     others = [c for c in docs.columns if c != text and c.lower() not in results]
     counts = arrow_udf(text_counts, f"struct<{','.join(f'{c}:bigint' for c in COUNTS)}>")

@@ -244,6 +244,24 @@ def test_quality_removes_lines_frequent_in_one_host(spark, docs, scratch):
     assert quality.judge_quality(docs).count() == docs.count()
 
 
+def test_quality_compares_lines_with_the_size_of_the_host(spark, scratch):
+    def text(i: int) -> str:
+        return " ".join(_words(1000 + i, 60))
+
+    # One host with a menu in every text, one with a text copied many times, one with
+    # a line in 52 of 1,100 texts.
+    rows = [("menu", "Home About\n" + text(i)) for i in range(12)]
+    rows += [("copies", text(0) + "\n" + text(1))] * 60 + [("copies", text(i)) for i in range(2, 12)]
+    rows += [("large", ("Thank you\n" if i < 52 else "") + text(i)) for i in range(1100)]
+    path = os.path.join(scratch, "hosts")
+    spark.createDataFrame(rows, "source string, text string").write.parquet(path)
+    judged = quality.judge_quality(spark.read.parquet(path))
+    found = {r.source: r for r in judged.groupBy("source").agg(
+        F.sum((F.col("left") < 1).cast("int")).alias("cut"), F.min("kept").alias("kept")).collect()}
+    assert {h: r.cut for h, r in found.items()} == {"menu": 12, "copies": 0, "large": 0}
+    assert all(r.kept for r in found.values())
+
+
 def test_toxicity_ignores_swapped_group_names(spark, docs):
     pick = random.Random(4)
     plain = _words(9, 50)
