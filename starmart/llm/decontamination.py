@@ -2,13 +2,16 @@
 
 Benchmark texts are normalised into words and cut into windows of consecutive words.
 One Aho-Corasick automaton over all windows reads each document once; the words it
-hits are mapped back to character offsets of the original text.
+hits are mapped back to character offsets of the original text.  A large benchmark is
+worked off in blocks, one automaton after the other.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import repeat
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.frames import put_columns, read_table
+from starmart.operators.joins import materialize
 
 WINDOW_WORDS = 10
 # Benchmark text that one automaton holds; a larger benchmark takes several.
@@ -83,17 +87,17 @@ class WindowFinder:
         return len(words), [tuple(s) for s in characters[bytes_].tolist()], sorted(items)
 
 
-def _benchmark_blocks(benchmark: DataFrame, item: str, text: str) -> list[list[tuple[str, str]]]:
-    """The benchmark's (item, text) pairs in blocks of bounded size."""
+def _benchmark_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark's (item, text) pairs in blocks of bounded size; one block at least."""
     rows = benchmark.select(F.col(item).cast("string"), text).where(F.col(text).isNotNull())
-    blocks, size = [[]], 0
+    block, size = [], 0
     for name, content in rows.toLocalIterator():
-        if blocks[-1] and size + len(content) > AUTOMATON_BYTES:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((name, content))
+        if block and size + len(content) > AUTOMATON_BYTES:
+            yield block
+            block, size = [], 0
+        block.append((name, content))
         size += len(content)
-    return blocks
+    yield block
 
 
 def _finding(finder: WindowFinder):
@@ -120,20 +124,35 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     an occurrence of a window, in order; `items` the ids, as text, of the benchmark
     rows that occur, sorted.  NULL or wordless documents have no words and no hits,
     wordless benchmark rows occur nowhere.  Every document row stays; input columns
-    named like a result are replaced.
+    named like a result are replaced.  A benchmark of several blocks takes one pass over
+    `docs` for each, which must then be a stored table.
     """
-    found = [_finding(WindowFinder(items, window))
-             for items in _benchmark_blocks(benchmark, item, text)]
-    names = [f"__found{i}" for i in range(len(found))]
-    scanned = docs.select("*", *[f(F.col(text)).alias(n) for f, n in zip(found, names)])
+    blocks = _benchmark_blocks(benchmark, item, text)
+    first, second = next(blocks), next(blocks, None)
 
-    def merged(field: str):
-        parts = [F.col(f"{n}.{field}") for n in names]
-        return parts[0] if len(parts) == 1 else F.array_sort(F.array_distinct(F.concat(*parts)))
+    def scan(items: list[tuple[str, str]]):
+        return _finding(WindowFinder(items, window))(F.col(text)).alias("__found")
+
+    if second is None:
+        return put_columns(docs.select("*", scan(first)), {
+            c: F.col(f"__found.{c}") for c in ("n_words", "hits", "items")}).drop("__found")
 
-    return put_columns(scanned, {
-        "n_words": F.col(f"{names[0]}.n_words"), "hits": merged("hits"), "items": merged("items"),
-    }).drop(*names)
+    row = F.monotonically_increasing_id().alias("__row")
+    # Each block's hits are stored before the next automaton is built.
+    parts = [materialize(docs.select(row, scan(block)).where(F.size("__found.hits") > 0)
+                         .select("__row", "__found.hits", "__found.items"))
+             for block in chain([first, second], blocks)]
+
+    def merged(field: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(field)))).alias(f"__{field}")
+
+    found = reduce(DataFrame.union, parts).groupBy("__row").agg(merged("hits"), merged("items"))
+    # Without benchmark texts a scan only counts words.
+    joined = docs.select("*", row, scan([])).join(found, "__row", "left")
+    return put_columns(joined, {
+        "n_words": F.col("__found.n_words"),
+        "hits": F.coalesce("__hits", "__found.hits"), "items": F.coalesce("__items", "__found.items"),
+    }).drop("__row", "__found", "__hits", "__items")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

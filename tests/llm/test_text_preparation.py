@@ -110,6 +110,19 @@ def test_decontamination_spans_map_to_the_original(spark, docs, texts):
     assert found[10].hits == []
 
 
+def test_decontamination_scans_with_one_block_at_a_time(spark, docs, texts, monkeypatch):
+    words = texts[4].split()
+    bench = spark.createDataFrame([(7, " ".join(words[10:25])), (8, "one"), (9, " ".join(words[20:40]))],
+                                  "item_id long, text string")
+    whole = decontamination.find_benchmark_text(docs, bench)
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 1)
+    blocks = decontamination.find_benchmark_text(docs, bench)
+    assert blocks.columns == whole.columns
+    assert sorted(map(str, blocks.collect())) == sorted(map(str, whole.collect()))
+    plan = blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"find\(text#\d+\)#\d+", plan))) == 1
+
+
 def test_token_ids_equal_the_tokenizer_and_packing_fills_sequences(spark, docs, texts):
     from tokenizers import Tokenizer
 
