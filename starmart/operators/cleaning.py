@@ -1,4 +1,4 @@
-"""Generic cleaning operators: drop, filter missing, deduplicate, impute, conform.
+"""Generic cleaning operators: drop, filter missing, deduplicate, split by key, impute, conform.
 
 Deduplication keeps, per key, the row whose remaining columns are smallest in
 schema order (NULLs last).  It is an aggregation (`min` of a struct), so it is repeatable
@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.scalar import is_valid_number, whole
+from starmart.operators.joins import checked_broadcast, materialize
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -31,6 +32,14 @@ def drop_missing(df: DataFrame, cols: Iterable[str], nan: bool = True) -> DataFr
     return df.where(cond)
 
 
+def populated_first(columns: Iterable[str]) -> list[Column]:
+    """Struct fields that order rows by `columns`, ascending with NULLs last."""
+    fields = []
+    for i, c in enumerate(columns):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    return fields
+
+
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Exactly one row per distinct key, every column taken from one input row.
 
@@ -40,14 +49,51 @@ def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    ordered = []
-    for i, c in enumerate(others):
-        ordered += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias("_row"))
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*populated_first(others))).alias("_row"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
                            for c in df.columns])
 
 
+def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(one row per distinct non-NULL key, all other rows); together they are `df`.
+
+    The key check counts rows per key and so shuffles keys only.  Rows of unique
+    keys pass through unshuffled.  Only those of repeated and NULL keys are
+    stored; the row kept for a repeated key is chosen as in `dedup_by_key`, exact
+    repeats by their place in that store.  `df` must give the same rows each time.
+    """
+    valid = F.col(key).isNotNull()
+    repeated = checked_broadcast(
+        df.where(valid).groupBy(F.col(key).alias("_repeated"))
+        .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_repeated"))
+    matches = F.col(key) == F.col("_repeated")
+    contested = materialize(df.join(repeated, matches, "left")
+                            .where(~valid | F.col("_repeated").isNotNull()).drop("_repeated"))
+    placed = contested.withColumn(
+        "_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    others = [c for c in df.columns if c != key]
+    kept = materialize(
+        placed.where(valid).groupBy(key)
+        .agg(F.min(F.struct(*populated_first(others), "_place")).alias("_row"))
+        .select(F.col("_row._place").alias("_kept")))
+    is_kept = F.col("_place") == F.col("_kept")
+    unique = df.where(valid).join(repeated, matches, "left_anti")
+    return (unique.unionByName(placed.join(kept, is_kept, "left_semi").drop("_place")),
+            placed.join(kept, is_kept, "left_anti").drop("_place"))
+
+
+def split_small_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """As `split_by_key`, for tables of few rows per key: these are ranked by a window.
+
+    `df` is computed and stored once.
+    """
+    others = [c for c in df.columns if c != key]
+    within = Window.partitionBy(key).orderBy(*populated_first(others))
+    ranked = materialize(df.withColumn("_rank", F.row_number().over(within)))
+    first = F.col(key).isNotNull() & (F.col("_rank") == 1)
+    return ranked.where(first).drop("_rank"), ranked.where(~first).drop("_rank")
+
+
 def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Means of the non-NULL values of `cols`, in one aggregation (one small row)."""
     row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()

@@ -91,6 +91,10 @@ def arrival_date(c: str = "arrdate") -> Column:
     return sas_date(c)
 
 
+def departure_date(c: str = "depdate") -> Column:
+    return sas_date(c)
+
+
 def record_date(c: str = "dtadfile") -> Column:
     return parse_date(c, "yyyyMMdd")
 
@@ -99,12 +103,21 @@ def allowed_stay(c: str = "dtaddto") -> Column:
     return parse_date(c, "MMddyyyy")
 
 
+# Date dimensions and the admission dates they hold.
+OBSERVED_DATES = [
+    (DIM_ARRIVAL_DATE, arrival_date),
+    (DIM_DEPARTURE_DATE, departure_date),
+    (DIM_RECORD_DATE, record_date),
+    (DIM_ALLOWED_STAY, allowed_stay),
+]
+
+
 def dim_arrival_date(clean_immigration: DataFrame) -> DataFrame:
-    return date_dimension(sas_date("arrdate"), DIM_ARRIVAL_DATE, clean_immigration)
+    return date_dimension(arrival_date(), DIM_ARRIVAL_DATE, clean_immigration)
 
 
 def dim_departure_date(clean_immigration: DataFrame) -> DataFrame:
-    return date_dimension(sas_date("depdate"), DIM_DEPARTURE_DATE, clean_immigration)
+    return date_dimension(departure_date(), DIM_DEPARTURE_DATE, clean_immigration)
 
 
 def dim_record_date(clean_immigration: DataFrame) -> DataFrame:
@@ -115,6 +128,42 @@ def dim_allowed_stay(clean_immigration: DataFrame) -> DataFrame:
     return date_dimension(allowed_stay(), DIM_ALLOWED_STAY, clean_immigration)
 
 
+def observed_values(clean_immigration: DataFrame) -> DataFrame:
+    """Distinct values of all six admission dimensions, from one pass over the admissions.
+
+    Columns: dimension, and what it holds of day, code, name and label.  Each
+    admission gives one value per dimension; they are combined map-side, so only
+    distinct values are shuffled.
+    """
+    def value(dimension: str, day=None, code=None, name=None, label=None) -> Column:
+        fields = {"day": (day, "date"), "code": (code, "int"), "name": (name, "string"),
+                  "label": (label, "string")}
+        return F.struct(F.lit(dimension).alias("dimension"), *[
+            (F.lit(None).cast(t) if c is None else c).alias(f) for f, (c, t) in fields.items()])
+
+    values = F.array(
+        value("dim_transportation", code=default_code("i94mode", 9),
+              label=F.col("transportation_method")),
+        value("dim_visa_category", name=F.col("visatype"), label=F.col("visa_category")),
+        *[value(spec.name, day=day()) for spec, day in OBSERVED_DATES])
+    return clean_immigration.select(F.explode(values).alias("v")).select("v.*").distinct()
+
+
+def admission_dimensions(values: DataFrame) -> dict[str, DataFrame]:
+    """The six admission dimensions by table name, from their `observed_values`."""
+    def of(spec: TableSpec) -> DataFrame:
+        return values.where(F.col("dimension") == spec.name)
+
+    return {
+        "dim_transportation": of(DIM_TRANSPORTATION).select(
+            F.col("code").alias("transportation_method_id"),
+            F.col("label").alias("transportation_method")),
+        "dim_visa_category": of(DIM_VISA_CATEGORY).select(
+            F.col("name").alias("visatype"), F.col("label").alias("purpose_of_travel")),
+        **{spec.name: date_dimension(F.col("day"), spec, of(spec)) for spec, _ in OBSERVED_DATES},
+    }
+
+
 def fact_mapping() -> dict[str, object]:
     """Source column (or expression) of each fact column in the cleaned admissions."""
     return {
@@ -165,13 +214,3 @@ def fact_immigration(clean_immigration: DataFrame, country_codes: DataFrame,
     """The admissions fact: known-key admissions in the fact schema, repeats kept."""
     return conform_fact_schema(known_key_filter(clean_immigration, country_codes,
                                                 state_codes))
-
-
-DIMENSION_BUILDERS = {
-    "dim_transportation": dim_transportation,
-    "dim_visa_category": dim_visa_category,
-    "dim_arrival_date": dim_arrival_date,
-    "dim_departure_date": dim_departure_date,
-    "dim_record_date": dim_record_date,
-    "dim_allowed_stay": dim_allowed_stay,
-}

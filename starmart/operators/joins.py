@@ -1,7 +1,7 @@
-"""Join helpers: size-checked broadcasts and key-set semi filters.
+"""Join helpers: stored intermediate tables, size-checked broadcasts and key-set filters.
 
-A broadcast is only ever requested for a side whose row count has been
-measured (or is bounded by the fixed code list).  Beyond the bound the plain
+A broadcast is only ever requested for a side whose rows and bytes have been
+measured (or that is bounded by the fixed code list).  Beyond the bounds the plain
 join is returned and Spark shuffles both sides, with adaptive execution
 splitting skewed partitions.
 """
@@ -10,14 +10,21 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
 
-# Rows a broadcast side may hold; far below executor memory even for wide rows.
+# What a broadcast side may hold: rows, and bytes as stored (compressed).
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+# Spark setting that drops a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# File system and location of each stored table, while its frame is in use.
+_stored: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
@@ -30,18 +37,30 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The returned frame reads that table: its lineage is cut, it is computed
     exactly once however often it is used, and it survives executor loss.  The
-    table is deleted when the application ends.
+    shuffle files behind it go once it is written.  The table itself goes with
+    `release`, or else when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(context._jsc.hadoopConfiguration())
     atexit.register(_delete_table, files, location)
-    # Spark drops the shuffle files behind the table once their plan is collected.
-    context._jvm.System.gc()
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _stored[table] = files, location
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables made by `materialize` that no later step reads."""
+    for table in tables:
+        _delete_table(*_stored.pop(table))
 
 
 def _delete_table(files, location) -> None:
@@ -52,15 +71,18 @@ def _delete_table(files, location) -> None:
         print(f"left behind {location}: {error}")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a small side once, count it, and broadcast it only if small.
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a small side once, measure it, and broadcast it only if small.
 
-    The count comes from the written files' footers.  Beyond `max_rows` the
+    The count comes from the written files' footers.  Beyond either bound the
     plain frame is returned and the join shuffles both sides.
     """
-    materialized = materialize(df)
-    n = materialized.count()
-    return F.broadcast(materialized) if n <= max_rows else materialized
+    table = materialize(df)
+    files, location = _stored[table]
+    small = (files.getContentSummary(location).getLength() <= max_bytes
+             and table.count() <= max_rows)
+    return F.broadcast(table) if small else table
 
 
 def semi_filter(df: DataFrame, key: str | Column, keys: DataFrame,

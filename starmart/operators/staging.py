@@ -104,9 +104,9 @@ clean_immigration AS (
     v.label AS visa_category
   FROM admissions a
   LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94model') m
-    ON m.code = CAST(CASE WHEN NOT isnan(a.i94mode) THEN trunc(a.i94mode)::BIGINT END AS VARCHAR)
+    ON m.code = CAST(CASE WHEN a.i94mode = trunc(a.i94mode) THEN a.i94mode::BIGINT END AS VARCHAR)
   LEFT JOIN (SELECT code, label FROM code_list WHERE domain = 'i94visa') v
-    ON v.code = CAST(CASE WHEN NOT isnan(a.i94visa) THEN trunc(a.i94visa)::BIGINT END AS VARCHAR)),
+    ON v.code = CAST(CASE WHEN a.i94visa = trunc(a.i94visa) THEN a.i94visa::BIGINT END AS VARCHAR)),
 valid_readings AS (
   SELECT * FROM city_temperatures
   WHERE AverageTemperature IS NOT NULL AND NOT isnan(AverageTemperature)),

@@ -13,10 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dimensions import (
+    admission_dimensions,
     dim_country,
     dim_state,
     fact_immigration,
     known_key_filter,
+    observed_values,
 )
 from starmart.operators.joins import (
     MAX_BROADCAST_ROWS,
@@ -113,6 +115,12 @@ class Inputs:
     def dim_state(self) -> DataFrame:
         return dim_state(self.clean_demographics)
 
+    @cached_property
+    def admission_dimensions(self) -> dict[str, DataFrame]:
+        """Mode, visa and date dimensions; their values are written once, from one
+        scan of the admissions, however many of the dimensions are used."""
+        return admission_dimensions(materialize(observed_values(self.clean_immigration)))
+
     @cached_property
     def known_admissions(self) -> DataFrame:
         """Cleaned admissions that the fact keeps, with all cleaned columns."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import sas_date, whole
@@ -169,15 +169,19 @@ def shared_admission_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("records") > 1))
 
 
+def months_late() -> Column:
+    """Calendar months from an admission's arrival to the batch it was delivered in."""
+    arrival = sas_date("arrdate")
+    return ((whole("i94yr", "int") * 12 + whole("i94mon", "int"))
+            - (F.year(arrival) * 12 + F.month(arrival)))
+
+
 def late_reported_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records delivered in a batch month later than their arrival month."""
     adm = Inputs(spark, base_dir).admissions
-    d = sas_date("arrdate")
-    by, bm = whole("i94yr", "int"), whole("i94mon", "int")
-    late = (by * 12 + bm) - (F.year(d) * 12 + F.month(d))
-    return (adm.where(F.col("arrdate").isNotNull() & d.isNotNull())
-            .select("cicid", d.alias("arrival_date"), by.alias("batch_year"),
-                    bm.alias("batch_month"), late.alias("months_late"))
+    return (adm.select("cicid", sas_date("arrdate").alias("arrival_date"),
+                       whole("i94yr", "int").alias("batch_year"),
+                       whole("i94mon", "int").alias("batch_month"), months_late().alias("months_late"))
             .where(F.col("months_late") > 0))
 
 

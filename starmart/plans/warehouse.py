@@ -5,12 +5,13 @@ delivery year and month so a monthly update rewrites one partition and readers
 prune the rest.
 
 Full refresh: the nine tables are built, then written in load order
-(dimensions before the fact).  Before each write, one aggregation checks the
-table's primary key; the first table with a NULL or repeated key is not
-written and the load stops there.  Every write replaces the folder's earlier
-contents, and Spark's output committer only publishes a table's files when its
-whole write job succeeds, so a stopped run never leaves rows of this run in a
-table it did not finish, and a rerun rewrites each table whole.
+(dimensions before the fact).  Before each write the table's primary key is
+checked.  The table gets one row per key; rows that repeat a key or have none
+are set aside in `<target>/set_aside/<table>`, so no built row is lost.  Every
+write replaces the folder's earlier contents, and Spark's output committer only
+publishes a table's files when its whole write job succeeds, so a stopped run
+never leaves rows of this run in a table it did not finish, and a rerun rewrites
+each table whole.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.scalar import whole
 from starmart.operators import dimensions as dims
+from starmart.operators.cleaning import split_by_key, split_small_by_key
 from starmart.operators.joins import materialize
 from starmart.operators.staging import clean_immigration
 from starmart.plans.inputs import Inputs
@@ -43,6 +45,11 @@ def table_location(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/{name}"
 
 
+def set_aside_dir(target: str) -> str:
+    """Folder of the built rows that break their table's primary key, one table each."""
+    return f"{target.rstrip('/')}/set_aside"
+
+
 def write_table(df: DataFrame, spec: TableSpec, target: str) -> None:
     """Replace the table's folder with `df` (partitioned as the spec says)."""
     writer = (df.select(*spec.column_names).write.mode("overwrite")
@@ -59,16 +66,14 @@ def read_table(spark: SparkSession, spec: TableSpec, target: str) -> DataFrame:
     return df.select(*spec.column_names)
 
 
-def key_report(df: DataFrame, key: str) -> tuple[int, int, int]:
-    """(row_count, null_keys, repeated_keys) in one aggregation job."""
-    per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    row = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & (F.col("_n") > 1), F.col("_n"))),
-                   F.lit(0)).alias("repeats"),
-    ).first()
-    return int(row["rows"]), int(row["nulls"]), int(row["repeats"])
+def read_stored_table(spark: SparkSession, spec: TableSpec, target: str) -> DataFrame:
+    """As `read_table`, with whatever storage still gives: a missing table is empty and
+    unreadable files are left out."""
+    location = table_location(target, spec.name)
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], spec.schema)
+    return (spark.read.schema(spec.schema).option("ignoreCorruptFiles", "true")
+            .parquet(location).select(*spec.column_names))
 
 
 def reset_tables(spark: SparkSession, target: str,
@@ -83,20 +88,30 @@ def reset_tables(spark: SparkSession, target: str,
         write_table(spark.createDataFrame([], spec.schema), spec, target)
 
 
+def key_report(spark: SparkSession, spec: TableSpec, target: str) -> tuple[int, int, int]:
+    """(rows built, those with a NULL key, those whose key repeats) of a stored table.
+
+    Rows set aside with a key repeat one that is stored, so counting them and their
+    distinct keys gives all rows of repeated keys; the stored rows only need a count.
+    """
+    key = F.col(spec.key)
+    aside = read_table(spark, spec, set_aside_dir(target)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(key).alias("surplus"),
+        F.count_distinct(key).alias("keys")).first()
+    stored = read_table(spark, spec, target).count()
+    return stored + aside.rows, aside.rows - aside.surplus, aside.surplus + aside["keys"]
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Check and write `tables` in load order, stopping at the first failed key check."""
+    """Check keys and write `tables` in load order; one report row per table."""
     report = []
-    stopped = False
     for order, (name, df) in enumerate(tables.items(), start=1):
         spec = SPECS_BY_NAME[name]
-        rows, nulls, repeats = key_report(df, spec.key)
-        written = False
-        if not stopped and nulls == 0 and repeats == 0:
-            write_table(df, spec, target)
-            written = True
-        else:
-            stopped = True
-        report.append((name, order, rows, nulls, repeats, written))
+        split = split_by_key if spec is FACT_IMMIGRATION else split_small_by_key
+        kept, aside = split(df.select(*spec.column_names), spec.key)
+        write_table(aside, spec, set_aside_dir(target))
+        write_table(kept, spec, target)
+        report.append((name, order, *key_report(spark, spec, target), True))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -106,7 +121,7 @@ def build_warehouse(spark: SparkSession, base_dir: str, target: str | None = Non
     return load_warehouse(spark, warehouse_tables(Inputs(spark, base_dir)), target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path)
         return True
@@ -114,8 +129,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def partial_tables(spark: SparkSession, target: str,
-                   specs: list[TableSpec] | None = None) -> list[str]:
+def partial_tables(spark: SparkSession, target: str) -> list[TableSpec]:
     """Tables whose folder exists but whose last write never committed.
 
     Spark's output committer writes the `_SUCCESS` marker only when a write
@@ -123,12 +137,12 @@ def partial_tables(spark: SparkSession, target: str,
     monthly load commits inside the month's partition, which counts as well.
     """
     out = []
-    for spec in specs or WAREHOUSE_TABLES:
+    for spec in WAREHOUSE_TABLES:
         location = table_location(target, spec.name)
         months = "/".join(f"{column}=*" for column in spec.partition_by or [])
         markers = [f"{location}/_SUCCESS"] + [f"{location}/{months}/_SUCCESS"] * bool(months)
-        if _exists(spark, location) and not any(_exists(spark, m) for m in markers):
-            out.append(spec.name)
+        if path_exists(spark, location) and not any(path_exists(spark, m) for m in markers):
+            out.append(spec)
     return out
 
 
@@ -137,13 +151,13 @@ def rebuild_after_stop(spark: SparkSession, base_dir: str,
     """Rerun the full refresh over whatever a stopped run left in `target`.
 
     Tables a stopped run left uncommitted are first replaced by empty tables,
-    so no partial rows survive even where this run's load stops before them.
-    Then every table that passes its key check is rewritten whole, and the
-    report equals that of an uninterrupted run.
+    so no reader meets partial rows while this run is under way.  Then every
+    table is rewritten whole, with its set-aside rows, and the report equals that
+    of an uninterrupted run.
     """
     target = target or warehouse_dir(spark)
-    stale = set(partial_tables(spark, target))
-    reset_tables(spark, target, [s for s in WAREHOUSE_TABLES if s.name in stale])
+    for place in (target, set_aside_dir(target)):
+        reset_tables(spark, place, partial_tables(spark, place))
     return build_warehouse(spark, base_dir, target)
 
 
@@ -182,11 +196,11 @@ def load_month_incremental(spark: SparkSession, base_dir: str, year: int | None
     (fact.drop(*FACT_IMMIGRATION.partition_by)
      .write.mode("overwrite").parquet(partition))
 
-    for name, builder in dims.DIMENSION_BUILDERS.items():
+    values = materialize(dims.observed_values(batch))
+    for name, built in dims.admission_dimensions(values).items():
         spec = SPECS_BY_NAME[name]
-        built = builder(batch).select(*spec.column_names)
         location = table_location(target, name)
-        if _exists(spark, location):
+        if path_exists(spark, location):
             new_rows = materialize(built.subtract(read_table(spark, spec, target)))
             new_rows.write.mode("append").parquet(location)
         else:

@@ -73,16 +73,10 @@ def fact_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_tables(src: Inputs) -> dict[str, DataFrame]:
     """The nine warehouse tables of one delivery, in load order."""
-    ci = src.clean_immigration
     return {
         "dim_country": src.dim_country,
         "dim_state": src.dim_state,
-        "dim_transportation": dims.dim_transportation(ci),
-        "dim_visa_category": dims.dim_visa_category(ci),
-        "dim_arrival_date": dims.dim_arrival_date(ci),
-        "dim_departure_date": dims.dim_departure_date(ci),
-        "dim_record_date": dims.dim_record_date(ci),
-        "dim_allowed_stay": dims.dim_allowed_stay(ci),
+        **src.admission_dimensions,
         "fact_immigration": src.fact_immigration,
     }
 

@@ -1,12 +1,15 @@
 """Readers for the raw Parquet deliveries.
 
-Each reader checks the file's declared schema against the expected one before
-any row is read (Spark takes the schema from the Parquet footers), then scans
-with the expected schema so column pruning and filter pushdown reach the scan.
+Each reader checks the schema of every delivered file against the declared one
+before any row is read, then scans with the declared schema so column pruning and
+filter pushdown reach the scan.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,6 +21,10 @@ from starmart.schemas import (
 )
 
 
+# Footers that are read at the same time.
+FOOTERS_AT_ONCE = 64
+
+
 class SchemaMismatch(ValueError):
     """The delivered files do not carry the declared columns and types."""
 
@@ -47,11 +54,40 @@ def check_schema(actual: T.StructType, expected: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def file_layouts(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """Each distinct Parquet layout among `files`, with one file that has it.
+
+    Only footers are read, many at once, from any store that Spark can read.
+    """
+    hadoop, parquet = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jvm.org.apache.parquet
+    as_path, conf = hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    as_input, readers = parquet.hadoop.util.HadoopInputFile, parquet.hadoop.ParquetFileReader
+
+    def layout(file: str) -> str:
+        reader = readers.open(as_input.fromPath(as_path(file), conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPool(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(pool.imap(layout, files), files))
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
                   what: str) -> DataFrame:
-    """Validate the footer schema, then scan with the declared schema."""
-    check_schema(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    """Check the schema of every file at `path`, then scan with the declared schema.
+
+    One bad file anywhere in a folder stops the read before any row is read.  Files
+    of equal layout are checked once.
+    """
+    declared = spark.read.schema(schema).parquet(path)
+    files = [unquote(f) for f in declared.inputFiles()]
+    if not files:
+        raise SchemaMismatch(f"{what}: no files in {path}")
+    for file in file_layouts(spark, files).values() if len(files) > 1 else files:
+        check_schema(spark.read.parquet(file).schema, schema, f"{what}, {file}")
+    return declared
 
 
 def scan_admissions(spark: SparkSession, path: str) -> DataFrame:

@@ -40,10 +40,10 @@ def test_streams_read_a_folder_of_part_files_and_go_on_after_a_restart(spark, sf
     assert again.count() == len(ids) + more.select("cicid").where("cicid IS NOT NULL").distinct().count()
 
 
-def test_monthly_loads_survive_a_rebuild_that_stops_before_the_fact(spark, sf0001, scratch):
+def test_a_monthly_load_is_no_partial_table(spark, sf0001, scratch):
     target = os.path.join(scratch, "months_then_rebuild")
     loaded = warehouse.load_month_incremental(spark, sf0001, target=target).count()
-    assert loaded and FACT_IMMIGRATION.name not in warehouse.partial_tables(spark, target)
+    assert loaded and FACT_IMMIGRATION not in warehouse.partial_tables(spark, target)
 
 
 def test_full_writes_replace_all_months_under_dynamic_overwrite(spark, sf0001, scratch):

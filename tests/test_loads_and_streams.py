@@ -8,12 +8,15 @@ split in two with a restart from the checkpoint in between.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from starmart.functions.scalar import sas_date
-from starmart.operators.quality import null_profile
+from starmart.operators.cleaning import split_by_key, split_small_by_key
+from starmart.operators.quality import null_profile, orphan_values
 from starmart.plans import warehouse
 from starmart.plans.inputs import Inputs
 from starmart.plans.warehouse_tables import warehouse_tables
@@ -22,8 +25,8 @@ from starmart.streaming import admissions as streams
 
 
 def _multiset(df):
-    return sorted(tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
-                  for r in df.collect()) if df is not None else None
+    return sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+                   for r in df.collect()), key=str)
 
 
 def _tables(spark, target):
@@ -31,49 +34,42 @@ def _tables(spark, target):
             if os.path.exists(warehouse.table_location(target, s.name))}
 
 
-def test_full_refresh_report_and_repeat(spark, sf0001, scratch):
+def test_full_refresh_stores_every_built_row_once(spark, sf0001, scratch):
     target = os.path.join(scratch, "wh_full")
     first = {r.table_name: r for r in warehouse.build_warehouse(spark, sf0001, target).collect()}
     assert [first[s.name].load_order for s in WAREHOUSE_TABLES] == list(range(1, 10))
-    written = [first[s.name].written for s in WAREHOUSE_TABLES]
-    # Written tables form a prefix that ends at the first failed key check.
-    k = written.index(False) if False in written else 9
-    assert all(written[:k]) and not any(written[k:])
-    for s in WAREHOUSE_TABLES[:k]:
-        r = first[s.name]
-        assert r.null_keys == 0 and r.repeated_keys == 0
-    if k < 9:
-        r = first[WAREHOUSE_TABLES[k].name]
-        assert r.null_keys + r.repeated_keys > 0
+    assert all(r.written for r in first.values())
     built = warehouse_tables(Inputs(spark, sf0001))
-    for s in WAREHOUSE_TABLES[:k]:
-        assert _multiset(warehouse.read_table(spark, s, target)) == _multiset(
-            built[s.name].select(*s.column_names))
+    for s in WAREHOUSE_TABLES:
+        stored = warehouse.read_table(spark, s, target)
+        aside = warehouse.read_table(spark, s, warehouse.set_aside_dir(target))
+        assert _multiset(stored.union(aside)) == _multiset(built[s.name].select(*s.column_names))
+        keys = [r[0] for r in stored.select(s.key).collect()]
+        assert None not in keys and len(set(keys)) == len(keys)
+        counts = Counter(r[0] for r in built[s.name].select(s.key).collect())
+        assert set(keys) == set(counts) - {None}
+        r = first[s.name]
+        assert (r.row_count, r.null_keys) == (counts.total(), counts.pop(None, 0))
+        assert r.repeated_keys == sum(n for n in counts.values() if n > 1)
+    assert first["fact_immigration"].repeated_keys > 0
+    stored = {s.name: warehouse.read_table(spark, s, target) for s in WAREHOUSE_TABLES}
+    assert orphan_values(stored["fact_immigration"], stored,
+                         SPECS_BY_NAME["fact_immigration"].foreign_keys).count() == 0
     before = _tables(spark, target)
-    second = {r.table_name: tuple(r) for r in
-              warehouse.build_warehouse(spark, sf0001, target).collect()}
-    assert second == {n: tuple(r) for n, r in first.items()}
+    again = warehouse.build_warehouse(spark, sf0001, target).collect()
+    assert {r.table_name: r for r in again} == first
     assert _tables(spark, target) == before
 
 
-def test_all_tables_written_when_keys_hold(spark, sf0001, scratch):
-    """With key checks that pass everywhere, every table is written whole, and
-    partial leftovers of a stopped run are replaced."""
-    target = os.path.join(scratch, "wh_passing")
-    src = Inputs(spark, sf0001)
-    tables = warehouse_tables(src)
-    # Keep the first row per key so every key check passes.
-    keyed = {n: df.dropDuplicates([SPECS_BY_NAME[n].key]).where(
-        F.col(SPECS_BY_NAME[n].key).isNotNull()) for n, df in tables.items()}
-    # A stopped earlier run: stale rows in one table, half of another.
-    keyed["dim_state"].limit(3).write.parquet(warehouse.table_location(target, "dim_state"))
-    keyed["dim_country"].limit(1).union(keyed["dim_country"].limit(1)).write.parquet(
-        warehouse.table_location(target, "dim_country"))
-    report = warehouse.load_warehouse(spark, keyed, target).collect()
-    assert all(r.written for r in report)
-    for s in WAREHOUSE_TABLES:
-        assert _multiset(warehouse.read_table(spark, s, target)) == _multiset(
-            keyed[s.name].select(*s.column_names))
+@pytest.mark.parametrize("split", [split_by_key, split_small_by_key])
+def test_rows_are_split_by_key(spark, split):
+    df = spark.createDataFrame(
+        [(1, "a"), (1, None), (1, "a"), (2, None), (None, "x"), (None, "x"), (3, "c"), (3, "b")],
+        "k int, v string")
+    kept, aside = split(df, "k")
+    assert _multiset(kept.where("k != 2")) == [(1, "a"), (3, "b")] and kept.count() == 3
+    assert sorted(map(str, aside.collect())) == sorted(map(str, df.exceptAll(kept).collect()))
+    assert [part.count() for part in split(df.limit(0), "k")] == [0, 0]
 
 
 def test_reset_tables_leaves_empty_declared_tables(spark, scratch):
@@ -87,8 +83,7 @@ def test_reset_tables_leaves_empty_declared_tables(spark, scratch):
 def test_rebuild_after_stop_matches_uninterrupted_run(spark, sf0001, scratch):
     clean_target = os.path.join(scratch, "wh_clean")
     stopped_target = os.path.join(scratch, "wh_stopped")
-    expected = {r.table_name: tuple(r)
-                for r in warehouse.build_warehouse(spark, sf0001, clean_target).collect()}
+    expected = warehouse.build_warehouse(spark, sf0001, clean_target).collect()
     # Leftovers of a run stopped part-way: stray rows in every table folder,
     # and in the last three no commit marker (their write never finished).
     src = Inputs(spark, sf0001)
@@ -97,21 +92,13 @@ def test_rebuild_after_stop_matches_uninterrupted_run(spark, sf0001, scratch):
         if i >= 6:
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(warehouse.table_location(stopped_target, name))
-    assert warehouse.partial_tables(spark, stopped_target) == [
+    assert [s.name for s in warehouse.partial_tables(spark, stopped_target)] == [
         "dim_record_date", "dim_allowed_stay", "fact_immigration"]
-    report = {r.table_name: tuple(r) for r in
-              warehouse.rebuild_after_stop(spark, sf0001, stopped_target).collect()}
-    assert report == expected
-    assert warehouse.partial_tables(spark, stopped_target) == []
-    for s in WAREHOUSE_TABLES:
-        got = _multiset(warehouse.read_table(spark, s, stopped_target))
-        if report[s.name][-1]:
-            assert got == _multiset(warehouse.read_table(spark, s, clean_target))
-        elif s.name in ("dim_record_date", "dim_allowed_stay", "fact_immigration"):
-            assert got == []  # partial rows of the stopped run are discarded
-    again = {r.table_name: tuple(r) for r in
-             warehouse.rebuild_after_stop(spark, sf0001, stopped_target).collect()}
-    assert again == expected
+    for _ in range(2):
+        assert warehouse.rebuild_after_stop(spark, sf0001, stopped_target).collect() == expected
+        assert warehouse.partial_tables(spark, stopped_target) == []
+        for place in ("", "/set_aside"):
+            assert _tables(spark, stopped_target + place) == _tables(spark, clean_target + place)
 
 
 def test_monthly_load_replaces_one_month_and_is_repeatable(spark, sf0001, scratch):

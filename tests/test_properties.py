@@ -111,7 +111,7 @@ def test_mode_lookup_keeps_every_row(spark, modes):
     names = {1: "air", 2: "sea", 3: "land", 9: "not reported"}
     assert len(out) == len(modes)
     for m, r in zip(modes, out):
-        want = names.get(int(m), "not reported") if m is not None else "not reported"
+        want = names.get(m, "not reported")
         assert r.transportation_method == want
         assert r.i94mode == m or (m is None and r.i94mode is None)
     assert len(out) == df.count()
