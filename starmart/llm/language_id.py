@@ -170,8 +170,10 @@ def numbered(words: list[str]) -> tuple[dict[str, int], np.ndarray]:
 
 def added(values: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
     """Sums of the rows of `values` that go to each of `size` rows."""
-    return np.stack([np.bincount(to, weights=v, minlength=size) for v in values.T], axis=1) \
-        if values.shape[1] else np.zeros((size, 0))
+    result = np.zeros((size, values.shape[1]))
+    for column, weights in zip(result.T, values.T):
+        column[:] = np.bincount(to, weights=weights, minlength=size)
+    return result
 
 
 def fitness(total: np.ndarray) -> np.ndarray:
