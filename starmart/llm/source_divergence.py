@@ -12,6 +12,7 @@ that one of two sources has are evaluated; the rest is one product.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,13 @@ TERMS_SHOWN = 200
 SCALE = 1_000_000_000
 # Letters stay, A-Z in lower case, and so do all non-ASCII characters; the rest parts terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+# Texts are split into terms together up to about this many bytes.
+TEXT_AT_ONCE = 4 << 20
 # Shares that are compared at once in a task.
 CELLS_AT_ONCE = 1 << 20
 
 
-def marked_terms(texts: pa.Array, langs: pa.Array) -> pa.Array:
+def marked_terms(texts: pa.Array, langs: pa.Array) -> pa.ListArray:
     """The terms of each text, in order, each with the text's language before it.
 
     A zero byte parts the two; terms never have one.
@@ -53,25 +56,78 @@ def marked_terms(texts: pa.Array, langs: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), marked.cast(pa.string()))
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """`batch` cut where its texts, the first column, pass TEXT_AT_ONCE bytes together."""
+    part = np.cumsum(pc.binary_length(batch[0]).to_numpy().astype(np.int64)) // TEXT_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def terms_of(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    """The marked terms of each text."""
+    done = [marked_terms(part[0], part[1])
+            for part in text_slices(pa.RecordBatch.from_arrays([texts, langs], ["text", "lang"]))]
+    return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.string()))
+
+
+def document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(term, documents): how many texts of a slice have each marked term."""
+    for part in chain.from_iterable(map(text_slices, batches)):
+        lists = marked_terms(part[0], part[1])
+        coded = pc.list_flatten(lists).dictionary_encode()
+        size = max(len(coded.dictionary), 1)
+        cells = np.sort(pc.list_parent_indices(lists).to_numpy().astype(np.int64) * size + coded.indices.to_numpy())
+        once = cells[np.diff(cells, prepend=-1) > 0] % size
+        documents = np.bincount(once, minlength=len(coded.dictionary))
+        yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(documents)], ["term", "documents"])
+
+
+def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch as one list."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch[0])], ["terms"])
+
+
+def sum_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the sparse vectors (source, indices, values) of each source."""
+    for batch in batches:
+        source = batch["source"].dictionary_encode()
+        at = pc.list_flatten(batch["indices"]).to_numpy().astype(np.int64)
+        size = at.max(initial=0) + 1
+        owner = source.indices.to_numpy()[pc.list_parent_indices(batch["indices"]).to_numpy()]
+        cells = owner * size + at
+        order = np.argsort(cells)
+        cells, n = cells[order], pc.list_flatten(batch["values"]).to_numpy()[order]
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
+        cells, n = cells[first], np.add.reduceat(n, first) if len(first) else n
+        yield pa.RecordBatch.from_arrays(
+            [source.dictionary.take(pa.array(cells // size)), pa.array(cells % size, pa.int32()),
+             pa.array(n.astype(np.int64))], ["source", "at", "n"])
+
+
 def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     """(lang, term, source, n): how often each source of a language has each kept term.
 
     `docs` has text, lang and source without NULLs.
     """
     spark = docs.sparkSession
-    terms = docs.select("source", arrow_udf(marked_terms, "array<string>")("text", "lang").alias("terms"))
-    # CountVectorizer needs a term to keep; these rows give it the empty one.
-    filler = spark.range(least_documents).select(F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents,
-                            vocabSize=2 ** 31 - 1).fit(terms.union(filler))
+    # The vectorizer counts documents too, but holds and sends a Java object for each term of
+    # each task, most of which stand in one document; so it only gets the terms to keep.
+    kept = (docs.select("text", "lang").mapInArrow(document_counts, "term string, documents long")
+            .groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents))
+    # It needs a term to keep, so it also gets the empty one.
+    lists = kept.select("term").mapInArrow(as_lists, "terms array<string>").union(
+        spark.range(1).select(F.array(F.lit(""))))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=1, vocabSize=2 ** 31 - 1).fit(lists)
     names = pa.table({"at": pa.array(np.arange(len(model.vocabulary)), pa.int32()), "name": model.vocabulary})
     vocabulary = spark.createDataFrame(names).where("name != ''").select(
         "at", F.substring_index("name", "\0", -1).alias("term"),
         F.regexp_replace("name", "\0[^\0]*$", "").alias("lang"))
+    vectors = model.transform(docs.select("source", arrow_udf(terms_of, "array<string>")("text", "lang").alias("terms")))
     vector = F.unwrap_udt("vector")
-    sums = (model.transform(terms)
-            .select("source", F.inline(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))))
-            .groupBy("source", "at").agg(F.sum("n").cast("long").alias("n")))
+    sums = (vectors.select("source", vector["indices"].alias("indices"), vector["values"].alias("values"))
+            .mapInArrow(sum_vectors, "source string, at int, n long")
+            .groupBy("source", "at").agg(F.sum("n").alias("n")))
     return sums.join(vocabulary, "at").select("lang", "term", "source", "n")
 
 
