@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.frames import read_table, text_or_empty
 from starmart.operators.joins import materialize, release
@@ -33,7 +32,7 @@ SCALE = 1_000_000_000
 # Letters stay, A-Z in lower case, and so do all non-ASCII characters; the rest parts terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 # Texts are split into terms together up to about this many bytes.
-TEXT_AT_ONCE = 4 << 20
+TEXT_AT_ONCE = 2 << 20
 # Shares that are compared at once in a task.
 CELLS_AT_ONCE = 1 << 20
 
@@ -63,15 +62,14 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-def terms_of(texts: pa.Array, langs: pa.Array) -> pa.Array:
-    """The marked terms of each text."""
-    done = [marked_terms(part[0], part[1])
-            for part in text_slices(pa.RecordBatch.from_arrays([texts, langs], ["text", "lang"]))]
-    return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.string()))
+def document_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(source, terms): the marked terms of each text."""
+    for part in chain.from_iterable(map(text_slices, batches)):
+        yield pa.RecordBatch.from_arrays([part["source"], marked_terms(part[0], part[1])], ["source", "terms"])
 
 
 def document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, documents): how many texts of a slice have each marked term."""
+    """(name, documents): how many texts of a slice have each marked term."""
     for part in chain.from_iterable(map(text_slices, batches)):
         lists = marked_terms(part[0], part[1])
         coded = pc.list_flatten(lists).dictionary_encode()
@@ -79,7 +77,7 @@ def document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         cells = np.sort(pc.list_parent_indices(lists).to_numpy().astype(np.int64) * size + coded.indices.to_numpy())
         once = cells[np.diff(cells, prepend=-1) > 0] % size
         documents = np.bincount(once, minlength=len(coded.dictionary))
-        yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(documents)], ["term", "documents"])
+        yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(documents)], ["name", "documents"])
 
 
 def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,18 +111,21 @@ def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     spark = docs.sparkSession
     # The vectorizer counts documents too, but holds and sends a Java object for each term of
     # each task, most of which stand in one document; so it only gets the terms to keep.
-    kept = (docs.select("text", "lang").mapInArrow(document_counts, "term string, documents long")
-            .groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents))
+    kept = materialize(
+        docs.select("text", "lang").mapInArrow(document_counts, "name string, documents long")
+        .groupBy("name").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents))
     # It needs a term to keep, so it also gets the empty one.
-    lists = kept.select("term").mapInArrow(as_lists, "terms array<string>").union(
+    lists = kept.select("name").mapInArrow(as_lists, "terms array<string>").union(
         spark.range(1).select(F.array(F.lit(""))))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=1, vocabSize=2 ** 31 - 1).fit(lists)
-    names = pa.table({"at": pa.array(np.arange(len(model.vocabulary)), pa.int32()), "name": model.vocabulary})
-    vocabulary = spark.createDataFrame(names).where("name != ''").select(
-        "at", F.substring_index("name", "\0", -1).alias("term"),
-        F.regexp_replace("name", "\0[^\0]*$", "").alias("lang"))
-    vectors = model.transform(docs.select("source", arrow_udf(terms_of, "array<string>")("text", "lang").alias("terms")))
     vector = F.unwrap_udt("vector")
+    # Each term as a document of its own shows its place in the vectors.
+    places = model.transform(kept.select("name", F.array("name").alias("terms")))
+    vocabulary = places.select(
+        vector["indices"][0].alias("at"), F.substring_index("name", "\0", -1).alias("term"),
+        F.regexp_replace("name", "\0[^\0]*$", "").alias("lang"))
+    vectors = model.transform(docs.select("text", "lang", "source").mapInArrow(
+        document_terms, "source string, terms array<string>"))
     sums = (vectors.select("source", vector["indices"].alias("indices"), vector["values"].alias("values"))
             .mapInArrow(sum_vectors, "source string, at int, n long")
             .groupBy("source", "at").agg(F.sum("n").alias("n")))
@@ -200,7 +201,7 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     go by the item.  NULL text, lang and source count as empty; repeated rows count each;
     other columns are ignored; an empty table gives no rows.
 
-    The vocabulary passes through the driver, as CountVectorizer has it; so do the names of
+    The vocabulary passes through the driver, where CountVectorizer builds it; so do the names of
     the sources, of which the result holds every pair.
     """
     docs = docs.select(*[text_or_empty(c).alias(c) for c in ("text", "lang", "source")])
