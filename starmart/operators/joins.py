@@ -82,7 +82,11 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     files, location = _stored[table]
     small = (files.getContentSummary(location).getLength() <= max_bytes
              and table.count() <= max_rows)
-    return F.broadcast(table) if small else table
+    if not small:
+        return table
+    hinted = F.broadcast(table)
+    _stored[hinted] = _stored[table]
+    return hinted
 
 
 def semi_filter(df: DataFrame, key: str | Column, keys: DataFrame,
