@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.components import connected_components
-from starmart.llm.frames import put_columns, read_table, text_or_empty
+from starmart.llm.frames import put_columns, read_table, row_place, stored, text_or_empty
 from starmart.llm.spans import SpanHasher, TextBatch, mix, text_batches
-from starmart.operators.joins import materialize
+from starmart.operators.joins import checked_broadcast, materialize, release
 
 # Jaccard similarity in percent.
 THRESHOLD = 80
@@ -143,73 +143,90 @@ def _differing(a: str, b: str, bitmap: str) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) pairs whose full sets reach the threshold."""
-    named = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    needed = materialize(sets.join(named, "set_key", "left_semi")
-                         .select("set_key", "shingles").dropDuplicates(["set_key"]))
+    """The (a, b) pairs whose full sets reach the threshold, stored."""
+    named = checked_broadcast(pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct())
+    needed = checked_broadcast(sets.join(named, "set_key", "left_semi")
+                               .select("set_key", "shingles").dropDuplicates(["set_key"]))
     both = (pairs.join(needed.toDF("a", "of_a"), "a").join(needed.toDF("b", "of_b"), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(shared * 100 >= union * THRESHOLD).select("a", "b")
+    links = materialize(both.where(shared * 100 >= union * THRESHOLD).select("a", "b"))
+    release(named, needed)
+    return links
 
 
 def similar_sets(signed: DataFrame) -> DataFrame:
     """(node, component) for every set_key of `signed` that is linked with another one."""
     one = materialize(signed.where("n_shingles > 0")
                       .select("set_key", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["set_key"]))
+    bitmaps = checked_broadcast(one.drop("bands"))
     entries = one.select("set_key", F.explode("bands").alias("band"))
     # XOR with the band's own hash picks another leader in each of a document's groups.
     mixed_key = F.col("set_key").bitwiseXOR(F.col("band"))
-    leaders = (entries.groupBy("band").agg(F.min(mixed_key).alias("least"), F.count(F.lit(1)).alias("members"))
-               .where("members > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("leader")))
+    leaders = checked_broadcast(
+        entries.groupBy("band").agg(F.min(mixed_key).alias("least"), F.count(F.lit(1)).alias("members"))
+        .where("members > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("leader")))
     groups = materialize(entries.join(leaders, "band"))
+    release(leaders)
     to_leaders = groups.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
-    stars = (to_leaders.distinct()
-             .join(one.alias("m"), F.col("a") == F.col("m.set_key"))
-             .join(one.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
-             .groupBy("a")
-             .agg(F.sort_array(F.collect_list(F.struct(
-                 _differing("m", "l", "sketch").alias("bits"), "b"))).alias("near"))
-             .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
-    links = materialize(confirmed(materialize(stars), signed))
+    stars = materialize(
+        to_leaders.distinct()
+        .join(bitmaps.alias("m"), F.col("a") == F.col("m.set_key"))
+        .join(bitmaps.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
+        .groupBy("a")
+        .agg(F.sort_array(F.collect_list(F.struct(
+            _differing("m", "l", "sketch").alias("bits"), "b"))).alias("near"))
+        .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
+    release(bitmaps)
+    links = confirmed(stars, signed)
+    release(stars)
     known = connected_components(links)
     # Components that still share groups are first linked through a few members each; the
     # comparison of all members across components after that misses no link.
-    apart = _unconnected(groups, known).join(one, "set_key")
+    apart = _unconnected(groups, known, one)
     member = F.struct(F.xxhash64("set_key", "band").alias("order"), *apart.columns)
     pivots = (apart.groupBy("band", F.pmod("set_key", F.lit(PIVOTS)).alias("part"))
               .agg(F.min(member).alias("pivot")).select("pivot.*"))
-    more = materialize(confirmed(_across(apart, pivots), signed))
+    more = _across(apart, pivots, signed)
     if not more.isEmpty():
         links = links.union(more)
         known = connected_components(links)
-        apart = _unconnected(groups, known).join(one, "set_key")
+        release(apart)
+        apart = _unconnected(groups, known, one)
     first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
     once = (F.col("x.set_key") < F.col("y.set_key")) & first_shared
-    more = materialize(confirmed(_across(apart, apart, once), signed))
+    more = _across(apart, apart, signed, once)
+    release(apart, groups, one)
     return known if more.isEmpty() else connected_components(links.union(more))
 
 
-def _unconnected(groups: DataFrame, known: DataFrame) -> DataFrame:
-    """Members, with their component, of groups that hold more than one component."""
+def _unconnected(groups: DataFrame, known: DataFrame, one: DataFrame) -> DataFrame:
+    """Members, with their component and signature, of groups that hold more than one component."""
     labelled = (groups.join(known.withColumnRenamed("node", "set_key"), "set_key", "left")
                 .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band"))
-    return materialize(labelled.join(mixed, "band", "left_semi"))
+    mixed = checked_broadcast(
+        labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high").select("band"))
+    members = checked_broadcast(labelled.join(mixed, "band", "left_semi"))
+    apart = checked_broadcast(one.join(members, "set_key"))
+    release(mixed, members)
+    return apart
 
 
-def _across(members: DataFrame, others: DataFrame, once: Column | None = None) -> DataFrame:
-    """Pairs (a, b) of possibly similar members of one group in different components.
+def _across(members: DataFrame, others: DataFrame, sets: DataFrame, once: Column | None = None) -> DataFrame:
+    """Links (a, b) between members of one group in different components, stored.
 
     `once` says which of the groups and orders a pair is found in makes it.
     """
     alike = (F.col("x.component") != F.col("y.component")) & _alike("x", "y")
     x, y = F.col("x.set_key"), F.col("y.set_key")
-    return materialize(
+    pairs = materialize(
         members.alias("x").join(others.alias("y"), (F.col("x.band") == F.col("y.band"))
                                 & (alike if once is None else alike & once))
         .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct())
+    links = confirmed(pairs, sets)
+    release(pairs)
+    return links
 
 
 def mark_near_duplicates(docs: DataFrame, shingle_words: int = 5, text: str = "text",
@@ -220,21 +237,24 @@ def mark_near_duplicates(docs: DataFrame, shingle_words: int = 5, text: str = "t
     smallest document id that links lead to, kept marks the document of that id.
     NULL, empty and wordless texts are linked with nothing.  A NULL id is never the
     smallest unless all are NULL.  Every row stays; input columns named like a result
-    are replaced.  The input is read twice and must be a stored table.
+    are replaced.
     """
-    row = F.monotonically_increasing_id()
+    docs = stored(docs)
     signed = materialize(
-        docs.select(row.alias("row"), F.col(doc_id).alias("id"),
+        docs.select(row_place().alias("row"), F.col(doc_id).alias("id"),
                     signature(text_or_empty(text), shingle_words).alias("s"))
         .select("row", "id", "s.*"))
-    sets = (signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("lowest"))
-            .join(similar_sets(signed).withColumnRenamed("node", "set_key"), "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key")))
-    lowest = sets.groupBy("component").agg(F.min("lowest").alias("__component"))
-    found = sets.join(lowest, "component").select("set_key", "__component")
-    marks = (signed.select("row", "set_key", "n_shingles").join(found, "set_key", "left")
-             .select(F.col("row").alias("__row"), F.col("n_shingles").alias("__n"), "__component"))
-    joined = docs.withColumn("__row", row).join(marks, "__row")
+    sets = materialize(
+        signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("lowest"))
+        .join(similar_sets(signed).withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key")))
+    lowest = checked_broadcast(sets.groupBy("component").agg(F.min("lowest").alias("__component")))
+    found = checked_broadcast(sets.join(lowest, "component").select("set_key", "__component"))
+    marks = checked_broadcast(
+        signed.select("row", "set_key", "n_shingles").join(found, "set_key", "left")
+        .select(F.col("row").alias("__row"), F.col("n_shingles").alias("__n"), "__component"))
+    release(signed, sets, lowest, found)
+    joined = docs.withColumn("__row", row_place()).join(marks, "__row")
     component = F.coalesce("__component", F.col(doc_id))
     return put_columns(joined, {
         "n_shingles": F.col("__n"), "component_id": component,
