@@ -10,68 +10,142 @@ full sets.
 One earlier match is enough to remove a line.  So lines are compared with a few early
 ones of each shared shingle first, and only those that match none of them with all
 others: a large group of similar lines does not produce all its pairs.
+
+Full sets are far larger than the rest, so they are never stored: texts are read again
+for the lines that need theirs.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from starmart.llm.frames import read_table, text_or_empty
-from starmart.operators.joins import materialize
+from starmart.llm.frames import read_table, row_place, stored
+from starmart.llm.near_dedup import shingle_sets
+from starmart.llm.spans import BATCH_BYTES, SpanHasher, TextBatch
+from starmart.operators.joins import checked_broadcast, materialize, release
 
 SHINGLE_WORDS = 5
 # Jaccard similarity in percent.
 THRESHOLD = 80
-# Shingles are counted by hash in a table of this fixed size.
-COUNT_CELLS = 4096
+# Shingles are counted by hash in so many cells; those of one cell rank alike.
+COUNT_CELLS = 1 << 17
 # Early lines of each shared shingle that all others are compared with first.
 PIVOTS = 8
+LINE = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("bits", pa.int64()),
+                  ("prefix", pa.list_(pa.int64()))])
+LINES = "array<struct<line:int,key:bigint,size:int,bits:bigint,prefix:array<bigint>>>"
+
+
+@cache
+def word_characters() -> np.ndarray:
+    """Whether each code point is a letter or digit."""
+    return np.fromiter((chr(i).isalnum() for i in range(0x110000)), dtype=bool, count=0x110000)
+
+
+def plain_lines(text: str | None) -> list[bytes]:
+    """The words of each line: letters and digits, in lower case, with one space between."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le"), dtype=np.uint32).copy()
+    codes[~word_characters()[codes] & (codes != 10)] = 32
+    return [b" ".join(line.split()) for line in codes.tobytes().decode("utf-32-le").encode().split(b"\n")]
 
 
-def word_hashes(line: Column) -> Column:
-    """Hashes of the words of a line: letters and digits, in lower case."""
-    words = F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+class LineSets:
+    """The shingle sets of some lines: `owners` and `shingles` ordered by line, and a key per line.
+
+    `keys` are equal for lines of equal words.
+    """
+
+    def __init__(self, lines: list[bytes]):
+        batch = TextBatch(lines)
+        hasher = SpanHasher(batch.data)
+        self.keys = hasher.hash(batch.starts, batch.ends).view(np.int64)
+        self.owners, self.shingles = shingle_sets(batch, SHINGLE_WORDS, hasher)
+        self.sizes = np.bincount(self.owners, minlength=len(lines))
+
+
+def line_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """(lines of each text, all their words) for runs of texts of bounded size."""
+    counts, held, size = [], [], 0
+    for text in texts:
+        lines = plain_lines(text.as_py())
+        counts.append(len(lines))
+        held += lines
+        size += sum(map(len, lines))
+        if size > BATCH_BYTES:
+            yield counts, held
+            counts, held, size = [], [], 0
+    if counts:
+        yield counts, held
+
+
+def cell_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cell, n): how many shingles of the task's lines fall in each cell."""
+    total = np.zeros(COUNT_CELLS, dtype=np.int64)
+    for batch in batches:
+        for _, lines in line_groups(batch[0]):
+            total += np.bincount(LineSets(lines).shingles % np.uint64(COUNT_CELLS), minlength=COUNT_CELLS)
+    cell = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
+
+
+def rarest_shingles(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """A function that lists the lines with words of each text, by how `common` their shingles are."""
+    def listed(texts: pa.Array) -> pa.Array:
+        parts = []
+        for counts, lines in line_groups(texts):
+            sets = LineSets(lines)
+            order = np.lexsort((sets.shingles, common[sets.shingles % np.uint64(COUNT_CELLS)], sets.owners))
+            filled = np.flatnonzero(sets.sizes)
+            sizes = sets.sizes[filled]
+            first = np.cumsum(sizes) - sizes
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (sets.shingles & np.uint64(63)), first) \
+                if len(filled) else np.zeros(0, np.uint64)
+            most = sizes - -(-sizes * THRESHOLD // 100) + 1
+            place = np.arange(len(order)) - np.repeat(first, sizes)
+            prefix = sets.shingles[order][place < np.repeat(most, sizes)].view(np.int64)
+            text_ends = np.cumsum(counts)
+            text = np.searchsorted(text_ends, filled, side="right")
+            number = filled - (text_ends - counts)[text]
+            rows = pa.StructArray.from_arrays(
+                [pa.array(number, pa.int32()), pa.array(sets.keys[filled]), pa.array(sizes, pa.int32()),
+                 pa.array(bits.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *most]), pa.int32()), pa.array(prefix))],
+                fields=list(LINE))
+            ends = np.cumsum([0, *np.bincount(text, minlength=len(counts))])
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(LINE))
+    return listed
+
+
+def full_sets(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The shingles of the wanted lines of each text, in order."""
+    rows = []
+    for text, numbers in zip(texts, wanted):
+        lines = plain_lines(text.as_py())
+        sets = LineSets([lines[i] for i in numbers.as_py()])
+        rows.append(np.split(sets.shingles.view(np.int64), np.cumsum(sets.sizes)[:-1]))
+    return pa.array(rows, pa.list_(pa.list_(pa.int64())))
 
 
 def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """All lines: place (doc, row, line), key, size and shingles.
+    """Lines with words: place (doc, row, line), key, size, bits and prefix, the rarest shingles.
 
-    `key` is one for lines of equal words; `place` orders lines by document id, then
-    by position.  Lines under five words have no shingles, only their key.  Lines
-    without words have a NULL key: leave them out once the lines are stored, since a
-    filter here would compute all words twice.
+    `place` orders lines by document id, then by position.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc"),
-                       F.split(text_or_empty(text), "\n").alias("lines"))
-    lines = rows.select("row", "doc", F.posexplode("lines").alias("line", "content"))
-    hashed = lines.select(F.struct("doc", "row", "line").alias("place"),
-                          word_hashes(F.col("content")).alias("words"))
-    words = F.col("words")
-    shingles = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))),
-        lambda w, i: F.hash(w, *[words[i + k] for k in range(1, SHINGLE_WORDS)]))
-    return (hashed.select("place", F.when(F.size(words) > 0, F.xxhash64(words)).alias("key"),
-                          F.array_distinct(shingles).alias("shingles"))
-            .withColumn("size", F.size("shingles")))
-
-
-def _cell(shingle: Column) -> Column:
-    return F.lit(COUNT_CELLS - 1).bitwiseAND(shingle)
-
-
-def rarity_table(lines: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash cell are, in steps above the range of a shingle."""
-    counted = (lines.select(F.explode("shingles").alias("shingle"))
-               .groupBy(_cell(F.col("shingle")).alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect())
-    table = np.zeros(COUNT_CELLS, dtype=np.int64)
-    for cell_number, n in counted:
-        table[cell_number] = round(8 * math.log2(n)) << 33
-    return table
+    counted = (docs.select(text).mapInArrow(cell_counts, "cell long, n long")
+               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    common = np.zeros(COUNT_CELLS, dtype=np.int64)
+    common[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    lines = arrow_udf(rarest_shingles(common), LINES)
+    return (docs.select(row_place().alias("row"), F.col(doc_id).alias("doc"), F.inline(lines(text)))
+            .select(F.struct("doc", "row", "line").alias("place"), "key", "size", "bits", "prefix"))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -79,18 +153,6 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * THRESHOLD / (100.0 + THRESHOLD) - 1e-9)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per key: first place, number of lines, size, rarest shingles and bitmap."""
-    common = F.lit(rarity_table(lines))
-    ordered = F.sort_array(F.transform("shingles", lambda s: F.get(common, _cell(s)) + s))
-    prefix = F.slice(ordered, 1, (F.col("size") - F.ceil(F.col("size") * THRESHOLD / 100.0 - 1e-9)
-                                  + 1).cast("int"))
-    bits = F.expr("aggregate(shingles, 0L, (bits, s) -> bits ^ shiftleft(1L, s))")
-    return (lines.select("key", "place", "size", prefix.alias("prefix"), bits.alias("bits")).groupBy("key")
-            .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"),
-                 F.first("prefix").alias("prefix"), F.first("bits").alias("bits")))
-
-
 def _possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """(earlier, key) of entries with a common shingle that pass all filters."""
     size_a, size_b = F.col("a.size"), F.col("b.size")
@@ -107,32 +169,42 @@ def _possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("key")).distinct())
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Keys of the later lines whose pair reaches the threshold on the full sets."""
-    paired = pairs.select("key").union(pairs.select("earlier")).distinct()
-    sets = materialize(lines.join(paired, "key", "left_semi").select("key", "shingles")
-                       .dropDuplicates(["key"]))
-    both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("earlier"),
-                                                     F.col("shingles").alias("others")), "earlier"))
+    paired = checked_broadcast(pairs.select("key").union(pairs.select("earlier")).distinct())
+    wanted = checked_broadcast(
+        distinct.join(paired, "key", "left_semi").groupBy(F.col("first.row").alias("row"))
+        .agg(F.collect_list(F.struct("key", "first.line")).alias("lines")))
+    found = docs.select(row_place().alias("row"), text).join(wanted, "row")
+    shingles = arrow_udf(full_sets, "array<array<bigint>>")(text, F.col("lines.line"))
+    sets = checked_broadcast(
+        found.select(F.explode(F.arrays_zip(F.col("lines.key").alias("key"), shingles.alias("shingles"))).alias("s"))
+        .select("s.key", "s.shingles"))
+    both = pairs.join(sets, "key").join(sets.toDF("earlier", "others"), "earlier")
     same = F.size(F.array_intersect("shingles", "others"))
     union = F.size("shingles") + F.size("others") - same
-    return materialize(both.where(same * 100 >= union * THRESHOLD).select("key").distinct())
+    similar = checked_broadcast(both.where(same * 100 >= union * THRESHOLD).select("key").distinct())
+    release(pairs, paired, wanted, sets)
+    return similar
 
 
-def similar_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def similar_earlier_lines(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Keys of lines similar to a different line whose first occurrence is earlier."""
     rarest = distinct.select("key", F.posexplode("prefix").alias("at", "shingle"))
     # Most rare shingles stand in one line only; just the shared ones go on.
-    shared = materialize(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("shingle"))
-    entries = materialize(materialize(rarest.join(shared, "shingle", "left_semi"))
-                          .join(distinct.select("key", "first", "size", "bits"), "key"))
+    shared = checked_broadcast(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+                               .where("n > 1").select("shingle"))
+    slim = checked_broadcast(rarest.join(shared, "shingle", "left_semi"))
+    entries = materialize(slim.join(distinct.select("key", "first", "size", "bits"), "key"))
+    release(shared, slim)
     early = F.min(F.struct("first", "key", "at", "size", "bits")).alias("early")
     pivots = (entries.groupBy("shingle", F.pmod("key", F.lit(PIVOTS)).alias("part")).agg(early)
               .select("shingle", "early.*"))
-    similar = _verified(_possible_pairs(pivots, entries), lines)
+    similar = _verified(_possible_pairs(pivots, entries), distinct, docs, text)
     unmatched = entries.join(similar, "key", "left_anti")
-    return similar.union(_verified(_possible_pairs(entries, unmatched), lines))
+    more = _verified(_possible_pairs(entries, unmatched), distinct, docs, text)
+    release(entries)
+    return similar.union(more)
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -140,21 +212,24 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     A line goes when an earlier line of the table, by document id and position, has
     the same words or a Jaccard similarity of at least 0.8 on five-word shingles.
-    Lines under five words have no shingles and go only if they have the same words.
+    Lines under five words have one shingle and go only if they have the same words.
     Lines without words always stay, and so do NULL and empty texts and every row.
-    The input is read more than once and must be a stored table.  An input column
-    `n_removed` is replaced.
+    An input column `n_removed` is replaced.
     """
-    lines = materialize(split_lines(docs, text, doc_id)).where("key IS NOT NULL")
-    distinct = materialize(distinct_lines(lines))
-    similar = similar_earlier_lines(lines, distinct).withColumn("similar", F.lit(True))
-    doomed = distinct.select("key", "first", "n").join(similar, "key", "left").where("n > 1 OR similar")
-    # Stored, so that no shuffle files of lines remain when the texts are shuffled.
-    removed = materialize(lines.select("key", "place").join(doomed, "key")
-                          .where(F.col("similar") | (F.col("place") != F.col("first")))
-                          .groupBy(F.col("place.row").alias("__row"))
-                          .agg(F.collect_list("place.line").alias("__gone")))
-    marked = docs.withColumn("__row", F.monotonically_increasing_id()).join(removed, "__row", "left")
+    docs = stored(docs)
+    lines = materialize(split_lines(docs, text, doc_id))
+    distinct = materialize(lines.groupBy("key").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
+        *[F.first(c).alias(c) for c in ("size", "bits", "prefix")]))
+    similar = similar_earlier_lines(distinct, docs, text).withColumn("similar", F.lit(True))
+    doomed = checked_broadcast(
+        distinct.select("key", "first", "n").join(similar, "key", "left").where("n > 1 OR similar"))
+    removed = checked_broadcast(
+        lines.select("key", "place").join(doomed, "key")
+        .where(F.col("similar") | (F.col("place") != F.col("first")))
+        .groupBy(F.col("place.row").alias("__row")).agg(F.collect_list("place.line").alias("__gone")))
+    release(lines, distinct, doomed)
+    marked = docs.withColumn("__row", row_place()).join(removed, "__row", "left")
     kept = F.array_join(F.filter(
         F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
     columns = {c: F.when(F.col("__gone").isNull(), F.col(text)).otherwise(kept) if c == text

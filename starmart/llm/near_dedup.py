@@ -47,13 +47,13 @@ SIGNATURE_TYPE = ("struct<n_shingles:bigint,set_key:bigint,shingles:array<int>,"
                   "bands:array<bigint>,sketch:array<bigint>,parity:array<bigint>>")
 
 
-def shingle_sets(batch: TextBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(batch: TextBatch, size: int, hasher: SpanHasher | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(text number, hash) of each text's distinct shingles, ordered by text.
 
     A text of fewer than `size` words has its whole word sequence as one shingle.
     """
     starts, ends, text = batch.words()
-    words = SpanHasher(batch.data).hash(starts, ends)
+    words = (hasher or SpanHasher(batch.data)).hash(starts, ends)
     counts = np.bincount(text, minlength=len(batch))
     first = np.cumsum(counts) - counts
     last = max(len(words) - size + 1, 0)
@@ -61,12 +61,13 @@ def shingle_sets(batch: TextBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = words[whole]
     for k in range(1, size):
         hashes = mix(hashes) + words[whole + k]
-    owners = text[whole]
-    for t in np.flatnonzero((counts > 0) & (counts < size)):
-        value = words[first[t]:first[t] + 1]
-        for k in range(1, counts[t]):
-            value = mix(value) + words[first[t] + k]
-        owners, hashes = np.append(owners, t), np.append(hashes, mix(value + np.uint64(counts[t])))
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    value = words[first[short]]
+    for k in range(1, size - 1):
+        more = counts[short] > k
+        value[more] = mix(value[more]) + words[first[short[more]] + k]
+    owners = np.concatenate([text[whole], short])
+    hashes = np.concatenate([hashes, mix(value + counts[short].astype(np.uint64))])
     order = np.lexsort((hashes, owners))
     owners, hashes = owners[order], hashes[order]
     new = np.ones(len(hashes), dtype=bool)

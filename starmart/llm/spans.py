@@ -11,16 +11,25 @@ import pyarrow as pa
 BATCH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
-_powers: dict[int, np.ndarray] = {}
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_000_003_579
+_powers: dict[tuple[int, bool], np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    """base ** i modulo 2**64 for i below `size`; grows by doubling and is kept."""
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        steps = np.full(max(size, BATCH_BYTES * 5 // 4), base, dtype=np.uint64)
-        steps[0] = 1
-        table = _powers[base] = np.cumprod(steps)
+def _power_table(base: int, size: int, prime: bool = False) -> np.ndarray:
+    """base ** i modulo 2**64, or modulo the prime, for i below `size`; grows by doubling.
+
+    A table for one batch is kept; longer ones, for single long texts, are not.
+    """
+    table = _powers.get((base, prime))
+    if table is None:
+        table = np.ones(1, dtype=np.uint64)
+    while len(table) < size:
+        step = np.uint64(pow(base, len(table), _PRIME if prime else 1 << 64))
+        more = table * step
+        table = np.concatenate([table, more % np.uint64(_PRIME) if prime else more])
+        if len(table) <= 2 * BATCH_BYTES:
+            _powers[base, prime] = table
     return table
 
 
@@ -37,19 +46,30 @@ _SIGNS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 class SpanHasher:
-    """64-bit hashes of any spans of a byte array, equal for equal bytes anywhere."""
+    """64-bit hashes of any spans of a byte array, equal for equal bytes anywhere.
+
+    Two polynomials go into a hash.  One modulo 2**64 alone would take some different
+    strings of two letters for equal, whatever its base; the one modulo a prime parts them.
+    """
 
     def __init__(self, data: np.ndarray):
         n = len(data)
-        terms = _SIGNS[data]
-        terms *= _power_table(_BASE, n)[:n]
-        self.sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(terms, out=self.sums[1:])
+        signs = _SIGNS[data]
+        self.sums, self.prime_sums = np.zeros(n + 1, dtype=np.uint64), np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(signs * _power_table(_BASE, n)[:n], out=self.sums[1:])
+        signs >>= np.uint64(34)
+        signs *= _power_table(_PRIME_BASE, n, prime=True)[:n]
+        signs %= np.uint64(_PRIME)
+        np.cumsum(signs, out=self.prime_sums[1:])
         self.shift = _power_table(pow(_BASE, -1, 1 << 64), n + 1)
+        self.prime_shift = _power_table(pow(_PRIME_BASE, -1, _PRIME), n + 1, prime=True)
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        second = (self.prime_sums[ends] - self.prime_sums[starts]) % np.uint64(_PRIME)
+        second *= self.prime_shift[starts]
+        second %= np.uint64(_PRIME)
         return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts]
-                   + (ends - starts).astype(np.uint64))
+                   + mix(second + (ends - starts).astype(np.uint64) * np.uint64(_BASE)))
 
 
 class TextBatch:
