@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starmart.llm.frames import put_columns, read_table
+from starmart.llm.frames import put_columns, read_table, row_place, stored
 from starmart.operators.joins import materialize
 
 WINDOW_WORDS = 10
@@ -125,7 +125,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     rows that occur, sorted.  NULL or wordless documents have no words and no hits,
     wordless benchmark rows occur nowhere.  Every document row stays; input columns
     named like a result are replaced.  A benchmark of several blocks takes one pass over
-    `docs` for each, which must then be a stored table.
+    `docs` for each.
     """
     blocks = _benchmark_blocks(benchmark, item, text)
     first, second = next(blocks), next(blocks, None)
@@ -137,7 +137,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
         return put_columns(docs.select("*", scan(first)), {
             c: F.col(f"__found.{c}") for c in ("n_words", "hits", "items")}).drop("__found")
 
-    row = F.monotonically_increasing_id().alias("__row")
+    docs = stored(docs)
+    row = row_place().alias("__row")
     # Each block's hits are stored before the next automaton is built.
     parts = [materialize(docs.select(row, scan(block)).where(F.size("__found.hits") > 0)
                          .select("__row", "__found.hits", "__found.items"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.frames import read_table, row_place, stored
-from starmart.llm.near_dedup import shingle_sets
+from starmart.llm.near_dedup import shingle_sets, word_shingles
 from starmart.llm.spans import BATCH_BYTES, SpanHasher, TextBatch
 from starmart.operators.joins import checked_broadcast, materialize, release
 
@@ -90,18 +90,23 @@ def cell_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(COUNT_CELLS, dtype=np.int64)
     for batch in batches:
         for _, lines in line_groups(batch[0]):
-            total += np.bincount(LineSets(lines).shingles % np.uint64(COUNT_CELLS), minlength=COUNT_CELLS)
+            _, shingles = word_shingles(TextBatch(lines), SHINGLE_WORDS)
+            total += np.bincount(shingles % np.uint64(COUNT_CELLS), minlength=COUNT_CELLS)
     cell = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
 
 def rarest_shingles(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    """A function that lists the lines with words of each text, by how `common` their shingles are."""
+    """A function that lists the lines with words of each text.
+
+    `common` ranks the cells of shingles, the rarest first.
+    """
     def listed(texts: pa.Array) -> pa.Array:
         parts = []
         for counts, lines in line_groups(texts):
             sets = LineSets(lines)
-            order = np.lexsort((sets.shingles, common[sets.shingles % np.uint64(COUNT_CELLS)], sets.owners))
+            # Lines stay apart, and shingles that are equally common in the order they have.
+            order = np.argsort(sets.owners * len(common) + common[sets.shingles % np.uint64(COUNT_CELLS)], kind="stable")
             filled = np.flatnonzero(sets.sizes)
             sizes = sets.sizes[filled]
             first = np.cumsum(sizes) - sizes
@@ -141,9 +146,9 @@ def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """
     counted = (docs.select(text).mapInArrow(cell_counts, "cell long, n long")
                .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    common = np.zeros(COUNT_CELLS, dtype=np.int64)
-    common[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    lines = arrow_udf(rarest_shingles(common), LINES)
+    total = np.zeros(COUNT_CELLS, dtype=np.int64)
+    total[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    lines = arrow_udf(rarest_shingles(np.argsort(np.argsort(total, kind="stable"))), LINES)
     return (docs.select(row_place().alias("row"), F.col(doc_id).alias("doc"), F.inline(lines(text)))
             .select(F.struct("doc", "row", "line").alias("place"), "key", "size", "bits", "prefix"))
 

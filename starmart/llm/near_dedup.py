@@ -47,8 +47,8 @@ SIGNATURE_TYPE = ("struct<n_shingles:bigint,set_key:bigint,shingles:array<int>,"
                   "bands:array<bigint>,sketch:array<bigint>,parity:array<bigint>>")
 
 
-def shingle_sets(batch: TextBatch, size: int, hasher: SpanHasher | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, hash) of each text's distinct shingles, ordered by text.
+def word_shingles(batch: TextBatch, size: int, hasher: SpanHasher | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) of all shingles of each text, in no order.
 
     A text of fewer than `size` words has its whole word sequence as one shingle.
     """
@@ -66,8 +66,13 @@ def shingle_sets(batch: TextBatch, size: int, hasher: SpanHasher | None = None)
     for k in range(1, size - 1):
         more = counts[short] > k
         value[more] = mix(value[more]) + words[first[short[more]] + k]
-    owners = np.concatenate([text[whole], short])
-    hashes = np.concatenate([hashes, mix(value + counts[short].astype(np.uint64))])
+    return (np.concatenate([text[whole], short]),
+            np.concatenate([hashes, mix(value + counts[short].astype(np.uint64))]))
+
+
+def shingle_sets(batch: TextBatch, size: int, hasher: SpanHasher | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) of each text's distinct shingles, ordered by both."""
+    owners, hashes = word_shingles(batch, size, hasher)
     order = np.lexsort((hashes, owners))
     owners, hashes = owners[order], hashes[order]
     new = np.ones(len(hashes), dtype=bool)

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starmart.llm.frames import put_columns, read_table, text_or_empty
+from starmart.llm.frames import put_columns, read_table, row_place, stored, text_or_empty
 from starmart.llm.spans import SpanHasher, TextBatch, text_batches
-from starmart.operators.joins import materialize
+from starmart.operators.joins import checked_broadcast, materialize, release
 
 PASSAGE_BYTES = 400
 GRAM_BYTES = 200
@@ -129,30 +129,36 @@ def repeated_suffixes(docs: DataFrame, text: str, passage: int, gram: int) -> Da
     def suffixes_of(texts: pa.Array, runs: pa.Array) -> pa.Array:
         return _single_suffixes(texts, runs, passage)
 
-    row = F.monotonically_increasing_id().alias("row")
-    runs = materialize(
+    row = row_place().alias("row")
+    every = materialize(
         docs.select(row, arrow_udf(runs_of, RUNS)(text_or_empty(text)).alias("runs"))
         .select("row", F.inline("runs")))
+    # First pass: a gram that no other run has decides that its run is unique.
+    shared = checked_broadcast(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
+    runs = materialize(every.join(shared, "gram", "left_semi"))
+    release(every, shared)
     contents = materialize(runs.groupBy("gram", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "end")).alias("at")))
     # Grams whose runs differ: one run of each content goes on.
     mixed = (contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
-    split = (contents.join(mixed, "gram", "left_semi").groupBy("at.row")
-             .agg(F.collect_list(F.struct("at.start", "at.end", "whole")).alias("runs")))
+    split = checked_broadcast(contents.join(mixed, "gram", "left_semi").groupBy("at.row")
+                              .agg(F.collect_list(F.struct("at.start", "at.end", "whole")).alias("runs")))
     hashes = arrow_udf(suffixes_of, "array<array<bigint>>")(text_or_empty(text), F.col("runs"))
     singles = materialize(
         docs.select(row, text).join(split, "row")
         .select(F.explode(F.arrays_zip(F.col("runs.whole").alias("whole"), hashes.alias("suffixes"))).alias("r"))
         .select("r.whole", "r.suffixes"))
     suffix = singles.select("whole", F.posexplode("suffixes").alias("at", "suffix"))
-    equal = (suffix.groupBy("suffix").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
-             .where("a != b").select("suffix"))
+    equal = checked_broadcast(suffix.groupBy("suffix").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
+                              .where("a != b").select("suffix"))
     some = suffix.join(equal, "suffix", "left_semi").groupBy("whole").agg(F.collect_list("at").alias("some"))
-    repeated = materialize(
+    repeated = checked_broadcast(
         contents.where("copies > 1").select("whole", F.lit(None).cast("array<int>").alias("some"))
         .union(some.join(contents.where("copies = 1").select("whole"), "whole", "left_semi")))
-    return (runs.join(repeated, "whole").groupBy("row")
-            .agg(F.collect_list(F.struct("start", "end", "some")).alias("found")))
+    found = checked_broadcast(runs.join(repeated, "whole").groupBy("row")
+                              .agg(F.collect_list(F.struct("start", "end", "some")).alias("found")))
+    release(runs, contents, split, singles, equal, repeated)
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES,
@@ -169,8 +175,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         return _cut(texts, found, passage)
 
+    docs = stored(docs)
     found = repeated_suffixes(docs, text, passage, gram).withColumnRenamed("row", "__row")
-    joined = docs.withColumn("__row", F.monotonically_increasing_id()).join(found, "__row", "left")
+    joined = docs.withColumn("__row", row_place()).join(found, "__row", "left")
     kind = "struct<clean:binary,removed:array<struct<start:int,length:int>>>"
     done = joined.withColumn("__cut", arrow_udf(cut, kind)(text_or_empty(text), F.col("found")))
     return put_columns(done.drop("found"), {

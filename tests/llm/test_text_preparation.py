@@ -310,3 +310,22 @@ def test_url_rules_and_model(spark):
     assert (rows[2].host, rows[2].path, rows[2].rule) == ("news.example.org", "/es/1", "example.org/es/")
     assert [rows[i].verdict for i in (2, 3, 4, 5)] == ["block", "block", "block", "allow"]
     assert rows[6].rule is None
+
+
+@pytest.mark.parametrize("operator", [
+    passage_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines, near_dedup.mark_near_duplicates])
+def test_results_do_not_depend_on_how_files_are_split(spark, scratch, operator):
+    """The last scan of many files is split for another number of cores than those before."""
+    passage = " ".join(_words(90, 80))
+    rows = [(i, f"{passage}\nown {i} " + " ".join(_words(i, 10 + i % 7))) for i in range(60)]
+    path = os.path.join(scratch, f"split_{operator.__name__}")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(path)
+    docs = spark.read.parquet(path)
+    want = sorted(map(tuple, operator(docs).collect()))
+    built = operator(docs)
+    spark.conf.set("spark.sql.files.minPartitionNum", "3")
+    try:
+        assert sorted(map(tuple, built.collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r[0] for r in want) == list(range(60))
