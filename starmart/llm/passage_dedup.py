@@ -28,8 +28,8 @@ PASSAGE_BYTES = 400
 GRAM_BYTES = 200
 RUNS = "array<struct<start:int,end:int,gram:bigint,whole:bigint>>"
 RUN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("gram", pa.int64()), ("whole", pa.int64())])
-CUT = pa.struct([("clean", pa.binary()),
-                 ("removed", pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))])
+SPANS = "array<struct<start:int,length:int>>"
+SPAN = pa.struct([("start", pa.int32()), ("length", pa.int32())])
 
 
 def _smallest_within(values: np.ndarray, width: int) -> np.ndarray:
@@ -99,36 +99,42 @@ def _single_suffixes(texts: pa.Array, runs: pa.Array, passage: int) -> pa.Array:
     return pa.array(result, pa.list_(pa.list_(pa.int64())))
 
 
-def _cut(texts: pa.Array, found: pa.Array, passage: int) -> pa.Array:
-    """The bytes that no repeated passage covers, and the spans that went."""
+def _covered(found: pa.Array, passage: int) -> pa.Array:
+    """Maximal spans covered by passages that start where each row says."""
     rows = []
-    for text, listed in zip(texts, found):
-        data = (text.as_py() or "").encode()
-        change = np.zeros(len(data) + 1, dtype=np.int64)
-        for r in listed.as_py() or []:
-            starts = np.array(r["some"]) + r["start"] if r["some"] is not None \
-                else np.arange(r["start"], r["end"] + 1)
-            change[starts] += 1
-            np.add.at(change, starts + passage, -1)
-        gone = np.cumsum(change[:-1]) > 0
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).reshape(-1, 2)
-        kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes() if len(edges) else data
-        rows.append({"clean": kept, "removed": [{"start": a, "length": b - a} for a, b in edges.tolist()]})
-    return pa.array(rows, CUT)
-
-
-def repeated_suffixes(docs: DataFrame, text: str, passage: int, gram: int) -> DataFrame:
-    """(row, found): where repeated passages start in each row of `docs`.
-
-    `found` lists runs (start, end, some): every start from `start` to `end`, or only
-    those at the distances in `some` where that is not NULL.
-    """
+    for listed in found:
+        starts = np.sort(np.concatenate([
+            np.array(r["some"]) + r["start"] if r["some"] is not None else np.arange(r["start"], r["end"] + 1)
+            for r in listed.as_py()]))
+        gaps = np.flatnonzero(np.diff(starts) > passage)
+        first, last = starts[[0, *gaps + 1]], starts[[*gaps, len(starts) - 1]]
+        rows.append([{"start": a, "length": b - a + passage} for a, b in zip(first.tolist(), last.tolist())])
+    return pa.array(rows, pa.list_(SPAN))
+
+
+def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The bytes outside the removed spans."""
+    rows = []
+    for text, spans in zip(texts, removed):
+        data, at, kept = (text.as_py() or "").encode(), 0, []
+        for span in spans.as_py():
+            kept.append(data[at:span["start"]])
+            at = span["start"] + span["length"]
+        rows.append(b"".join([*kept, data[at:]]))
+    return pa.array(rows, pa.binary())
+
+
+def repeated_spans(docs: DataFrame, text: str, passage: int, gram: int) -> DataFrame:
+    """(row, removed): spans of each row of `docs` that repeated passages cover."""
     def runs_of(texts: pa.Array) -> pa.Array:
         return _runs(texts, passage, gram)
 
     def suffixes_of(texts: pa.Array, runs: pa.Array) -> pa.Array:
         return _single_suffixes(texts, runs, passage)
 
+    def spans_of(found: pa.Array) -> pa.Array:
+        return _covered(found, passage)
+
     row = row_place().alias("row")
     every = materialize(
         docs.select(row, arrow_udf(runs_of, RUNS)(text_or_empty(text)).alias("runs"))
@@ -155,10 +161,12 @@ def repeated_suffixes(docs: DataFrame, text: str, passage: int, gram: int) -> Da
     repeated = checked_broadcast(
         contents.where("copies > 1").select("whole", F.lit(None).cast("array<int>").alias("some"))
         .union(some.join(contents.where("copies = 1").select("whole"), "whole", "left_semi")))
-    found = checked_broadcast(runs.join(repeated, "whole").groupBy("row")
-                              .agg(F.collect_list(F.struct("start", "end", "some")).alias("found")))
+    # A repeated run has every start from `start` to `end`, or only those at the distances in `some`.
+    found = (runs.join(repeated, "whole").groupBy("row")
+             .agg(F.collect_list(F.struct("start", "end", "some")).alias("found")))
+    spans = checked_broadcast(found.select("row", arrow_udf(spans_of, SPANS)("found").alias("removed")))
     release(runs, contents, split, singles, equal, repeated)
-    return found
+    return spans
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES,
@@ -172,17 +180,12 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
     empty, every row stays, and input columns named like a result are replaced.  The
     input is read more than once and must be a stored table.
     """
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _cut(texts, found, passage)
-
     docs = stored(docs)
-    found = repeated_suffixes(docs, text, passage, gram).withColumnRenamed("row", "__row")
+    found = repeated_spans(docs, text, passage, gram).toDF("__row", "__removed")
     joined = docs.withColumn("__row", row_place()).join(found, "__row", "left")
-    kind = "struct<clean:binary,removed:array<struct<start:int,length:int>>>"
-    done = joined.withColumn("__cut", arrow_udf(cut, kind)(text_or_empty(text), F.col("found")))
-    return put_columns(done.drop("found"), {
-        "clean_bytes": F.col("__cut.clean"), "removed_spans": F.col("__cut.removed"),
-    }).drop("__row", "__cut")
+    removed = F.coalesce("__removed", F.array().cast(SPANS))
+    clean = arrow_udf(_cut, "binary")(text_or_empty(text), removed)
+    return put_columns(joined, {"clean_bytes": clean, "removed_spans": removed}).drop("__row", "__removed")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
