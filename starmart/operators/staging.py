@@ -42,8 +42,12 @@ def normalize_country_codes(df: DataFrame) -> DataFrame:
 def clean_immigration(admissions: DataFrame, labels: DataFrame,
                       bounded: bool = True) -> DataFrame:
     """Cleaned admission records; one output row per input row."""
-    df = drop_columns(admissions, SPARSE_ADMISSION_COLUMNS)
-    df = decode_transport_mode(df, labels, bounded)
+    return decode_codes(drop_columns(admissions, SPARSE_ADMISSION_COLUMNS), labels, bounded)
+
+
+def decode_codes(admissions: DataFrame, labels: DataFrame, bounded: bool = True) -> DataFrame:
+    """Mode and purpose labels added, country codes as text."""
+    df = decode_transport_mode(admissions, labels, bounded)
     df = decode_visa_purpose(df, labels, bounded)
     return normalize_country_codes(df)
 

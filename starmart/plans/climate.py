@@ -118,6 +118,25 @@ def interpolate_temperature_gaps(spark: SparkSession, base_dir: str) -> DataFram
     return kept.unionByName(filled)
 
 
+def warming_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast each country has warmed, in degrees per century.
+
+    Each place's readings of one calendar month are a series, taken as deviations from its
+    own mean year and mean temperature; one slope is fitted to all series of a country.
+    So warm or cold places that join or leave the record do not count as a trend.
+    """
+    year, rows = F.year("dt").cast("double"), F.count(F.lit(1))
+    series = coded_readings(Inputs(spark, base_dir)).groupBy("country_code", *PLACE, F.month("dt")).agg(
+        (F.covar_pop(year, "AverageTemperature") * rows).alias("xy"), (F.var_pop(year) * rows).alias("xx"),
+        rows.alias("readings"), F.min(F.year("dt")).alias("first_year"), F.max(F.year("dt")).alias("last_year"))
+    sums = [F.sum(c).alias(c) for c in ("xy", "xx", "readings")]
+    span = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    places = series.groupBy("country_code", *PLACE).agg(*sums, *span)
+    return (places.groupBy("country_code").agg(*sums, *span, F.count(F.lit(1)).alias("places"))
+            .select("country_code", F.when(F.col("xx") > 0, 100 * F.col("xy") / F.col("xx")).alias("degrees_per_century"),
+                    "places", "readings", "first_year", "last_year"))
+
+
 def monthly_climate(src: Inputs) -> DataFrame:
     """Per place, the mean valid reading of each calendar month (12 columns)."""
     valid = valid_readings(src)
@@ -218,3 +237,15 @@ SELECT City, Country, Latitude, Longitude, make_date(mi // 12, mi % 12 + 1, 1) A
        t IS NULL AS filled
 FROM gap_marks
 """
+
+WARMING_BY_COUNTRY_SQL = STAGING_SQL_PREFIX + r""",
+readings AS (
+  SELECT l.country_code, v.City, v.Country, v.Latitude, v.Longitude, year(v.dt) AS y,
+         year(v.dt) - avg(year(v.dt)) OVER series AS x, v.AverageTemperature - avg(v.AverageTemperature) OVER series AS t
+  FROM valid_readings v JOIN country_lookup l ON l.Country = v.Country WHERE l.country_code IS NOT NULL
+  WINDOW series AS (PARTITION BY v.City, v.Country, v.Latitude, v.Longitude, month(v.dt)))
+SELECT country_code, CASE WHEN sum(x * x) > 0 THEN 100 * sum(x * t) / sum(x * x) END AS degrees_per_century,
+       count(DISTINCT (City, Country, Latitude, Longitude)) AS places, count(*) AS readings,
+       min(y)::INTEGER AS first_year, max(y)::INTEGER AS last_year
+FROM readings GROUP BY country_code
+"""

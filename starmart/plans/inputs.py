@@ -38,6 +38,7 @@ from starmart.sources.tables import (
     scan_admissions,
     scan_demographics,
     scan_label_lines,
+    scan_past_stays,
     scan_temperatures,
     table_path,
 )
@@ -55,6 +56,10 @@ class Inputs:
     def admissions(self) -> DataFrame:
         return scan_admissions(self.spark, table_path(self.base_dir, "admissions"))
 
+    @cached_property
+    def past_stays(self) -> DataFrame:
+        return scan_past_stays(self.spark, table_path(self.base_dir, "past_stays"))
+
     @cached_property
     def temperatures(self) -> DataFrame:
         return scan_temperatures(self.spark, table_path(self.base_dir, "city_temperatures"))

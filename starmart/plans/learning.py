@@ -1,9 +1,9 @@
 """Learn length of stay and predict it for admissions that have not departed.
 
 A Spark ML pipeline (string indexing, one-hot encoding, ridge regression)
-trained on every cleaned admission with both an arrival and a departure day
-and a stay of zero days or more, with the penalty chosen on a validation
-split; training is distributed over the data.
+trained on the stays of an earlier year whose arrival and departure are known,
+with the penalty chosen on a validation split; training is distributed over the
+data.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import whole
 from starmart.operators.joins import materialize
+from starmart.operators.staging import decode_codes
 from starmart.plans.inputs import Inputs
 
 CATEGORICAL = ["visatype", "visa_category", "i94cit", "i94res", "transportation_method",
@@ -24,11 +25,11 @@ NUMERIC = ["age"]
 REG_PARAMS = [1.0, 10.0, 100.0]
 
 
-def stay_features(clean: DataFrame) -> DataFrame:
-    """Model inputs: categorical codes as text (NULL as 'missing') and age."""
+def stay_features(clean: DataFrame, record: str = "cicid") -> DataFrame:
+    """Model inputs of decoded admissions: codes as text (NULL as 'missing') and age."""
     arr, dep = whole("arrdate", "int"), whole("depdate", "int")
     return clean.select(
-        "cicid",
+        record,
         *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in CATEGORICAL],
         F.coalesce(whole("i94bir", "int"), F.lit(-1)).cast("double").alias("age"),
         (dep - arr).cast("double").alias("stay"),
@@ -75,11 +76,20 @@ def training_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col("stay").isNotNull() & (F.col("stay") >= 0))
 
 
+def past_stay_features(src: Inputs) -> DataFrame:
+    """Model inputs of the earlier year's admissions with a known stay."""
+    decoded = decode_codes(src.past_stays, src.labels, src.labels_bounded)
+    return training_rows(stay_features(decoded, "record_id"))
+
+
 def predict_stay_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted stay in days for admissions with an arrival but no departure."""
+    """Predicted stay in days for admissions with an arrival but no departure.
+
+    Learned from the admissions of the year before.
+    """
     src = Inputs(spark, base_dir)
     features = stay_features(src.clean_immigration)
-    model = stay_model(training_rows(features))
+    model = stay_model(past_stay_features(src))
     pending = features.where(F.col("_open") & F.col("_arr").isNotNull())
     return model.transform(pending).select(
         "cicid", "visatype", "visa_category",

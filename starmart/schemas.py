@@ -33,6 +33,12 @@ ADMISSIONS_COLUMNS: list[tuple[str, T.DataType]] = [
 ]
 ADMISSIONS_SCHEMA = _struct(ADMISSIONS_COLUMNS)
 
+# Admissions of an earlier year, with the fields that a length of stay may depend on.
+PAST_STAYS_SCHEMA = _struct([
+    ("record_id", L), ("i94yr", D), ("i94mon", D), ("i94cit", D), ("i94res", D), ("i94port", S),
+    ("arrdate", D), ("i94mode", D), ("depdate", D), ("i94bir", D), ("i94visa", D), ("visatype", S),
+])
+
 TEMPERATURE_COLUMNS: list[tuple[str, T.DataType]] = [
     ("dt", DT), ("AverageTemperature", D), ("AverageTemperatureUncertainty", D),
     ("City", S), ("Country", S), ("Latitude", S), ("Longitude", S),

@@ -17,6 +17,7 @@ from starmart.schemas import (
     ADMISSIONS_SCHEMA,
     DEMOGRAPHICS_SCHEMA,
     LABEL_LINES_SCHEMA,
+    PAST_STAYS_SCHEMA,
     TEMPERATURE_SCHEMA,
 )
 
@@ -95,6 +96,11 @@ def scan_admissions(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, ADMISSIONS_SCHEMA, "admissions")
 
 
+def scan_past_stays(spark: SparkSession, path: str) -> DataFrame:
+    """Admissions of an earlier year, whose departures are mostly known."""
+    return read_declared(spark, path, PAST_STAYS_SCHEMA, "past_stays")
+
+
 def scan_temperatures(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TEMPERATURE_SCHEMA, "city_temperatures")
 

@@ -83,14 +83,12 @@ def test_stay_model_learns_a_dependence_on_held_out_rows(spark):
     assert model_rmse < 0.2 * mean_rmse
 
 
-def test_stay_model_no_worse_than_the_mean_on_the_tables(spark, sf001):
-    """The delivered stays show no dependence on the inputs, so the fitted model
-    must at least not do worse than predicting the training mean."""
-    features = learning.stay_features(Inputs(spark, sf001).clean_immigration)
-    model_rmse, mean_rmse = _held_out_rmse(learning.training_rows(features))
-    assert model_rmse <= 1.01 * mean_rmse
+def test_stay_model_beats_the_mean_on_held_out_past_stays(spark, sf001):
+    src = Inputs(spark, sf001)
+    model_rmse, mean_rmse = _held_out_rmse(learning.past_stay_features(src))
+    assert model_rmse < 0.75 * mean_rmse
     out = learning.predict_stay_length(spark, sf001)
-    pending = features.where(F.col("_open") & F.col("_arr").isNotNull()).count()
+    pending = src.admissions.where("depdate IS NULL AND arrdate IS NOT NULL").count()
     assert out.count() == pending
     assert out.where(F.col("predicted_stay_days") < 0).count() == 0
 
