@@ -1,7 +1,7 @@
 """URL verdicts: explicit host and path rules first, a learned classifier for the rest.
 
 The classifier is a logistic regression on hashed character n-grams of host and
-path.  It is trained from a small table of labelled URLs.
+path.  It is trained from a small table of URLs that people have reviewed.
 """
 
 from __future__ import annotations
@@ -28,29 +28,6 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 
-# Starting table of labelled URLs, invented: host and path of typical unwanted pages ...
-BLOCKED_URLS = """
-casino-royal.example/play casino-palace.example/slots best-casino.example/bonus online-casino.example/en
-top-bets.example/odds sports-bets.example/today bets-live.example/en poker-bets.example/join
-pills-discount.example/buy pills-online.example/order diet-pills.example/shop cheap-meds.example/pills
-adult-video.example/watch adult-chat.example/rooms adult-cams.example/free xxx-adult.example/en
-spam-network.example/links link-farm.example/seo spam-links.example/more spam-blast.example/page
-ads-pixel.example/click tracking-ads.example/pixel ads-server.example/banner click-track.example/ads
-casino.example/jackpot bets.example/casino pills.example/cheap adult.example/gallery
-free-casino.example/spin cheap-loans.example/spam win-bets.example/casino free-adult.example/x
-"""
-# ... and of typical wanted ones.
-ALLOWED_URLS = """
-news.example/en/2041 library.example/catalogue/7 www.museum.example/visit blog.garden.example/roses
-city.example/en/services school.example/timetable m.weather.example/today history.example/en/1848
-www.science.example/articles/55 forum.cooking.example/bread docs.software.example/install
-travel.example/fr/lyon www.hospital.example/contact books.example/en/reviews/3 radio.example/archive
-university.example/courses blog.astronomy.example/planets law.example/statutes/12 maps.example/north
-music.example/concerts www.theatre.example/season nature.example/birds/41 sport.example/results
-language.example/grammar blog.train.example/routes www.archive.example/1923 health.example/advice
-paper.example/en/8123 m.journal.example/de/77 www.county.example/en/9042 station.example/es/310
-"""
-
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for NULL or without `://`."""
@@ -110,14 +87,6 @@ def train_url_classifier(labelled: DataFrame) -> LogisticRegressionModel:
                               predictionCol="__prediction").fit(rows)
 
 
-def starting_labels(spark: SparkSession) -> DataFrame:
-    """The labelled URLs the library ships with: (url, blocked)."""
-    listed = [F.array(*[F.struct(F.lit("http://" + u).alias("url"), F.lit(b).alias("blocked"))
-                        for u in urls.split()])
-              for urls, b in ((BLOCKED_URLS, 1.0), (ALLOWED_URLS, 0.0))]
-    return spark.range(1).select(F.inline(F.concat(*listed)))
-
-
 def judge_urls(df: DataFrame, model: LogisticRegressionModel,
                rules: list[tuple[str, str, str]], url: str = "url") -> DataFrame:
     """`df` with host, path, rule, verdict and block_score (the model's probability).
@@ -140,8 +109,12 @@ def judge_urls(df: DataFrame, model: LogisticRegressionModel,
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, rule and verdict for the URL of every crawled page."""
-    model = train_url_classifier(starting_labels(spark))
+    """Host, path, rule and verdict for the URL of every crawled page.
+
+    The classifier learns from the reviewed addresses in `labelled_urls`.
+    """
+    reviewed = read_table(spark, folder, "labelled_urls")
+    model = train_url_classifier(reviewed.select("url", F.col("unwanted").cast("double").alias("blocked")))
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, model, RULES).select(
         "page_id", "host", "path", "rule", "verdict", "block_score")

@@ -304,7 +304,12 @@ def test_url_rules_and_model(spark):
     urls = [None, "no scheme", "HTTP://News.Example.ORG/es/1?q", "http://x.com/de/2#a",
             "http://casino-bets.example.net/play", "http://library.example.net/books", "http://notorg/x"]
     df = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
-    model = url_filter.train_url_classifier(url_filter.starting_labels(spark))
+    # Addresses made up for the test: each host word stands beside words that say nothing.
+    labelled = spark.createDataFrame(
+        [(f"http://{host}-{other}.example.net/{path}", blocked) for other in _words(5, 10) for host, path, blocked in
+         (("casino", "play", 1.0), ("bets", "win", 1.0), ("library", "books", 0.0), ("museum", "visit", 0.0))]
+        + [(None, 0.0), ("http://casino.example/", None)], "url string, blocked double")
+    model = url_filter.train_url_classifier(labelled)
     rows = {r.page_id: r for r in url_filter.judge_urls(df, model, url_filter.RULES).collect()}
     assert (rows[0].host, rows[0].path, rows[1].host) == ("", "", "")
     assert (rows[2].host, rows[2].path, rows[2].rule) == ("news.example.org", "/es/1", "example.org/es/")
@@ -312,6 +317,19 @@ def test_url_rules_and_model(spark):
     assert rows[6].rule is None
 
 
+def test_url_model_is_right_on_held_out_addresses(spark, sf001):
+    reviewed = (spark.read.parquet(f"{sf001}/labelled_urls.parquet").where("url IS NOT NULL AND unwanted IS NOT NULL")
+                .select("url", F.col("unwanted").cast("double").alias("blocked")))
+    # All reviews of one address fall on the same side.
+    held_out = F.crc32("url") % 4 == 0
+    model = url_filter.train_url_classifier(reviewed.where(~held_out))
+    judged = url_filter.judge_urls(reviewed.where(held_out), model, [])
+    right = (F.col("verdict") == "block") == (F.col("blocked") == 1)
+    accuracy, wanted = judged.agg(F.avg(right.cast("int")), F.avg(1 - F.col("blocked"))).first()
+    print("accuracy", accuracy, "share of wanted addresses", wanted)
+    assert accuracy > wanted + 0.05
+
+
 @pytest.mark.parametrize("operator", [
     passage_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines, near_dedup.mark_near_duplicates])
 def test_results_do_not_depend_on_how_files_are_split(spark, scratch, operator):
