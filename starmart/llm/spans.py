@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on together up to this many bytes; a longer text is alone.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _PRIME = (1 << 31) - 1
