@@ -18,11 +18,13 @@ from starmart.operators.dimensions import record_date
 from starmart.plans.inputs import Inputs
 from starmart.plans.warehouse import path_exists
 from starmart.schemas import ADMISSIONS_SCHEMA
-from starmart.session import warehouse_dir
+from starmart.session import small_scan_tasks, warehouse_dir
 
 CURRENT_SCHEMA = T.StructType([*ADMISSIONS_SCHEMA.fields, T.StructField("record_date", T.DateType())])
 FIGURES_SCHEMA = "i94addr string, day date, arrivals long, departures long"
 SLOTS = ("a", "b")
+# Each scan task sorts its rows by record in memory, where they take over ten times their stored size.
+REFRESH_TASK_BYTES = 16 << 20
 
 
 def filed_on(days: Iterable[dt.date | None]) -> Column:
@@ -76,8 +78,9 @@ def refresh_current_admissions(spark: SparkSession, base_dir: str,
     others = [c for c in ADMISSIONS_SCHEMA.names if c != "cicid"]
     latest = versions.groupBy("cicid").agg(F.max(F.struct("record_date", *others)).alias("row"))
     following = SLOTS[1 - SLOTS.index(slot)]
-    (latest.select("cicid", *[F.col(f"row.{c}").alias(c) for c in others], "row.record_date")
-     .write.mode("overwrite").parquet(f"{store}/{following}"))
+    with small_scan_tasks(spark, REFRESH_TASK_BYTES):
+        (latest.select("cicid", *[F.col(f"row.{c}").alias(c) for c in others], "row.record_date")
+         .write.mode("overwrite").parquet(f"{store}/{following}"))
     (spark.createDataFrame([(refresh + 1, following)], "refresh long, slot string")
      .coalesce(1).write.mode("append").parquet(f"{store}/journal"))
     return current_admissions(spark, store)

@@ -115,6 +115,28 @@ def test_current_admissions_do_not_depend_on_the_order_of_filing_days(spark, del
     assert daily.current_admissions(spark, store).count() == 3
 
 
+def test_refresh_reads_many_files_in_small_tasks(spark, delivery, scratch):
+    base = delivery("many_files", [_admission(1)])
+    (helpers.admissions(spark, [_admission(n) for n in range(16)]).write.mode("overwrite")
+     .option("maxRecordsPerFile", 1).parquet(f"{base}/admissions.parquet"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # As on a cluster with far more data than cores, only the size of a task parts the scan.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    context.setJobGroup("refresh", "refresh of many files")
+    try:
+        table = daily.refresh_current_admissions(spark, base, None, os.path.join(scratch, "many_files_store"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("refresh")
+              for s in tracker.getJobInfo(job).stageIds]
+    # Opening a file counts as 4 MB, so a task takes four of the 16 files at most.
+    assert max(s.numTasks for s in stages if s) >= 4
+    assert table.count() == 16
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_dashboard_counts_each_filing_day_once(spark, delivery, scratch):
     rows = [_admission(1), _admission(2, dtadfile="20160109", arrdate=DAY + 2, depdate=DAY + 7),
             _admission(3, dtadfile="oops", arrdate=DAY + 7), _admission(4, arrdate=DAY - 1)]
