@@ -38,6 +38,8 @@ THRESHOLD = 80
 COUNT_CELLS = 1 << 17
 # Early lines of each shared shingle that all others are compared with first.
 PIVOTS = 8
+# Full sets are joined twice, and each broadcast holds them several times over in Spark's driver.
+SETS_BROADCAST_BYTES = 16 << 20
 LINE = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("bits", pa.int64()),
                   ("prefix", pa.list_(pa.int64()))])
 LINES = "array<struct<line:int,key:bigint,size:int,bits:bigint,prefix:array<bigint>>>"
@@ -184,7 +186,7 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str)
     shingles = arrow_udf(full_sets, "array<array<bigint>>")(text, F.col("lines.line"))
     sets = checked_broadcast(
         found.select(F.explode(F.arrays_zip(F.col("lines.key").alias("key"), shingles.alias("shingles"))).alias("s"))
-        .select("s.key", "s.shingles"))
+        .select("s.key", "s.shingles"), max_bytes=SETS_BROADCAST_BYTES)
     both = pairs.join(sets, "key").join(sets.toDF("earlier", "others"), "earlier")
     same = F.size(F.array_intersect("shingles", "others"))
     union = F.size("shingles") + F.size("others") - same

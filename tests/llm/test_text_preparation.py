@@ -234,6 +234,12 @@ def test_line_dedup_equals_comparing_all_lines(variants):
     assert 0 < sum(expected.values()) < len(expected)
 
 
+def test_line_dedup_finds_the_same_without_broadcasting_sets(variants, monkeypatch):
+    expected = sorted(map(tuple, line_dedup.remove_repeated_lines(variants).collect()))
+    monkeypatch.setattr(line_dedup, "SETS_BROADCAST_BYTES", 0)
+    assert sorted(map(tuple, line_dedup.remove_repeated_lines(variants).collect())) == expected
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_components_of_all_pairs(variants, size):
     sets = {r.doc_id: _shingles(r.text, size) for r in variants.collect()}
