@@ -30,6 +30,7 @@ from starmart.llm.frames import read_table, row_place, stored
 from starmart.llm.near_dedup import shingle_sets, word_shingles
 from starmart.llm.spans import BATCH_BYTES, SpanHasher, TextBatch
 from starmart.operators.joins import checked_broadcast, materialize, release
+from starmart.session import small_arrow_batches
 
 SHINGLE_WORDS = 5
 # Jaccard similarity in percent.
@@ -146,8 +147,9 @@ def split_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
     `place` orders lines by document id, then by position.
     """
-    counted = (docs.select(text).mapInArrow(cell_counts, "cell long, n long")
-               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    with small_arrow_batches(docs.sparkSession):
+        counted = (docs.select(text).mapInArrow(cell_counts, "cell long, n long")
+                   .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     total = np.zeros(COUNT_CELLS, dtype=np.int64)
     total[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     lines = arrow_udf(rarest_shingles(np.argsort(np.argsort(total, kind="stable"))), LINES)

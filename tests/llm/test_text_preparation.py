@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from starmart.llm import (
     toxicity,
     url_filter,
 )
+from starmart.operators.joins import materialize
 
 DOCS = "doc_id long, text string, source string, shard string, kept string, items string"
 
@@ -240,6 +242,17 @@ def test_line_dedup_finds_the_same_without_broadcasting_sets(variants, monkeypat
     assert sorted(map(tuple, line_dedup.remove_repeated_lines(variants).collect())) == expected
 
 
+def test_stored_steps_get_texts_in_small_batches(spark, scratch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    path = os.path.join(scratch, "long_texts")
+    spark.range(0, 200, 1, 1).selectExpr("repeat(string(id), 50000) AS text").write.parquet(path)
+    largest = materialize(spark.read.parquet(path).mapInArrow(sizes, "size long")).agg(F.max("size")).first()[0]
+    assert largest < 5 << 20
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_components_of_all_pairs(variants, size):
     sets = {r.doc_id: _shingles(r.text, size) for r in variants.collect()}
