@@ -22,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -40,7 +40,7 @@ COUNT_CELLS = 1 << 17
 # Early lines of each shared shingle that all others are compared with first.
 PIVOTS = 8
 # Full sets are joined twice, and each broadcast holds them several times over in Spark's driver.
-SETS_BROADCAST_BYTES = 16 << 20
+SETS_BROADCAST_BYTES = 1 << 20
 LINE = pa.struct([("line", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("bits", pa.int64()),
                   ("prefix", pa.list_(pa.int64()))])
 LINES = "array<struct<line:int,key:bigint,size:int,bits:bigint,prefix:array<bigint>>>"
@@ -180,7 +180,7 @@ def _possible_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Keys of the later lines whose pair reaches the threshold on the full sets."""
-    paired = checked_broadcast(pairs.select("key").union(pairs.select("earlier")).distinct())
+    paired = pairs.select("key").union(pairs.select("earlier"))
     wanted = checked_broadcast(
         distinct.join(paired, "key", "left_semi").groupBy(F.col("first.row").alias("row"))
         .agg(F.collect_list(F.struct("key", "first.line")).alias("lines")))
@@ -192,8 +192,8 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, text: str)
     both = pairs.join(sets, "key").join(sets.toDF("earlier", "others"), "earlier")
     same = F.size(F.array_intersect("shingles", "others"))
     union = F.size("shingles") + F.size("others") - same
-    similar = checked_broadcast(both.where(same * 100 >= union * THRESHOLD).select("key").distinct())
-    release(pairs, paired, wanted, sets)
+    similar = materialize(both.where(same * 100 >= union * THRESHOLD).select("key").distinct())
+    release(pairs, wanted, sets)
     return similar
 
 
@@ -201,11 +201,10 @@ def similar_earlier_lines(distinct: DataFrame, docs: DataFrame, text: str) -> Da
     """Keys of lines similar to a different line whose first occurrence is earlier."""
     rarest = distinct.select("key", F.posexplode("prefix").alias("at", "shingle"))
     # Most rare shingles stand in one line only; just the shared ones go on.
-    shared = checked_broadcast(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-                               .where("n > 1").select("shingle"))
-    slim = checked_broadcast(rarest.join(shared, "shingle", "left_semi"))
-    entries = materialize(slim.join(distinct.select("key", "first", "size", "bits"), "key"))
-    release(shared, slim)
+    shared = materialize(
+        rarest.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("n > 1").drop("n"))
+    entries = materialize(shared.join(distinct.select("key", "first", "size", "bits"), "key"))
+    release(shared)
     early = F.min(F.struct("first", "key", "at", "size", "bits")).alias("early")
     pivots = (entries.groupBy("shingle", F.pmod("key", F.lit(PIVOTS)).alias("part")).agg(early)
               .select("shingle", "early.*"))
@@ -231,7 +230,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
         F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
         *[F.first(c).alias(c) for c in ("size", "bits", "prefix")]))
     similar = similar_earlier_lines(distinct, docs, text).withColumn("similar", F.lit(True))
-    doomed = checked_broadcast(
+    doomed = materialize(
         distinct.select("key", "first", "n").join(similar, "key", "left").where("n > 1 OR similar"))
     removed = checked_broadcast(
         lines.select("key", "place").join(doomed, "key")

@@ -242,6 +242,19 @@ def test_line_dedup_finds_the_same_without_broadcasting_sets(variants, monkeypat
     assert sorted(map(tuple, line_dedup.remove_repeated_lines(variants).collect())) == expected
 
 
+def test_line_dedup_sends_no_table_of_shingles_through_the_driver(variants, monkeypatch):
+    sent = []
+    plain = line_dedup.checked_broadcast
+
+    def noted(df, *bounds, **named):
+        sent.append(df.columns)
+        return plain(df, *bounds, **named)
+
+    monkeypatch.setattr(line_dedup, "checked_broadcast", noted)
+    line_dedup.remove_repeated_lines(variants)
+    assert sent and not any("shingle" in columns for columns in sent)
+
+
 def test_stored_steps_get_texts_in_small_batches(spark, scratch):
     def sizes(batches):
         for batch in batches:
