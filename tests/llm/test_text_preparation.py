@@ -266,6 +266,19 @@ def test_stored_steps_get_texts_in_small_batches(spark, scratch):
     assert largest < 5 << 20
 
 
+def test_repeated_passages_broadcast_only_lists_of_texts(variants, monkeypatch):
+    sent = []
+    plain = passage_dedup.checked_broadcast
+
+    def noted(df, *bounds, **named):
+        sent.append(df.columns)
+        return plain(df, *bounds, **named)
+
+    monkeypatch.setattr(passage_dedup, "checked_broadcast", noted)
+    passage_dedup.remove_repeated_passages(variants, passage=60, gram=20)
+    assert sent and all("row" in columns for columns in sent)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_components_of_all_pairs(variants, size):
     sets = {r.doc_id: _shingles(r.text, size) for r in variants.collect()}
