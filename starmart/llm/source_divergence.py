@@ -86,23 +86,6 @@ def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch[0])], ["terms"])
 
 
-def sum_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the sparse vectors (source, indices, values) of each source."""
-    for batch in batches:
-        source = batch["source"].dictionary_encode()
-        at = pc.list_flatten(batch["indices"]).to_numpy().astype(np.int64)
-        size = at.max(initial=0) + 1
-        owner = source.indices.to_numpy()[pc.list_parent_indices(batch["indices"]).to_numpy()]
-        cells = owner * size + at
-        order = np.argsort(cells)
-        cells, n = cells[order], pc.list_flatten(batch["values"]).to_numpy()[order]
-        first = np.flatnonzero(np.diff(cells, prepend=-1))
-        cells, n = cells[first], np.add.reduceat(n, first) if len(first) else n
-        yield pa.RecordBatch.from_arrays(
-            [source.dictionary.take(pa.array(cells // size)), pa.array(cells % size, pa.int32()),
-             pa.array(n.astype(np.int64))], ["source", "at", "n"])
-
-
 def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
     """(lang, term, source, n): how often each source of a language has each kept term.
 
@@ -126,9 +109,9 @@ def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
         F.regexp_replace("name", "\0[^\0]*$", "").alias("lang"))
     vectors = model.transform(docs.select("text", "lang", "source").mapInArrow(
         document_terms, "source string, terms array<string>"))
-    sums = (vectors.select("source", vector["indices"].alias("indices"), vector["values"].alias("values"))
-            .mapInArrow(sum_vectors, "source string, at int, n long")
-            .groupBy("source", "at").agg(F.sum("n").alias("n")))
+    cells = F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))
+    sums = (vectors.select("source", F.inline(cells))
+            .groupBy("source", "at").agg(F.sum(F.col("n").cast("long")).alias("n")))
     return sums.join(vocabulary, "at").select("lang", "term", "source", "n")
 
 

@@ -69,6 +69,12 @@ def test_source_divergence_equals_plain_loops(spark):
     assert source_divergence.compare_sources(docs.limit(0)).count() == 0
 
 
+def test_source_divergence_counts_terms_with_one_python_step(spark, capsys):
+    docs = spark.createDataFrame([("red sea", "en", "a")] * 3, "text string, lang string, source string")
+    source_divergence.term_counts(docs, 3).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_source_divergence_of_whole_tables(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     want = divergence([tuple(r) for r in docs.select("text", "lang", "source").collect()])
