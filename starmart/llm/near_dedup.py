@@ -10,6 +10,9 @@ passage, which samples alone can't tell apart.  What passes is confirmed on the
 Documents with equal sets count as one from the start.  Within a band's group,
 documents are first linked to one member; only pairs that are not connected by then
 are compared, so a large group of copies does not produce all its pairs.
+
+Shingle sets and bitmaps grow with the corpus and meet by merge joins at every size, so
+no executor holds a whole table of them.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -151,13 +154,15 @@ def _differing(a: str, b: str, bitmap: str) -> Column:
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) pairs whose full sets reach the threshold, stored."""
     named = checked_broadcast(pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct())
-    needed = checked_broadcast(sets.join(named, "set_key", "left_semi")
-                               .select("set_key", "shingles").dropDuplicates(["set_key"]))
-    both = (pairs.join(needed.toDF("a", "of_a"), "a").join(needed.toDF("b", "of_b"), "b"))
+    # Not stored: both joins read the same shuffle of the sets.
+    needed = (sets.join(named, "set_key", "left_semi")
+              .select("set_key", "shingles").dropDuplicates(["set_key"]))
+    both = (pairs.join(needed.toDF("a", "of_a").hint("merge"), "a")
+            .join(needed.toDF("b", "of_b").hint("merge"), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
     links = materialize(both.where(shared * 100 >= union * THRESHOLD).select("a", "b"))
-    release(named, needed)
+    release(named)
     return links
 
 
@@ -165,25 +170,23 @@ def similar_sets(signed: DataFrame) -> DataFrame:
     """(node, component) for every set_key of `signed` that is linked with another one."""
     one = materialize(signed.where("n_shingles > 0")
                       .select("set_key", "n_shingles", "bands", "sketch", "parity").dropDuplicates(["set_key"]))
-    bitmaps = checked_broadcast(one.drop("bands"))
     entries = one.select("set_key", F.explode("bands").alias("band"))
     # XOR with the band's own hash picks another leader in each of a document's groups.
-    mixed_key = F.col("set_key").bitwiseXOR(F.col("band"))
-    leaders = checked_broadcast(
-        entries.groupBy("band").agg(F.min(mixed_key).alias("least"), F.count(F.lit(1)).alias("members"))
-        .where("members > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("leader")))
-    groups = materialize(entries.join(leaders, "band"))
-    release(leaders)
+    group = Window.partitionBy("band")
+    groups = materialize(
+        entries.withColumn("members", F.count(F.lit(1)).over(group))
+        .withColumn("least", F.min(F.col("set_key").bitwiseXOR(F.col("band"))).over(group))
+        .where("members > 1").select("set_key", "band", F.col("least").bitwiseXOR(F.col("band")).alias("leader")))
     to_leaders = groups.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
+    bitmaps = one.drop("bands").hint("merge")
     stars = materialize(
         to_leaders.distinct()
-        .join(bitmaps.alias("m"), F.col("a") == F.col("m.set_key"))
-        .join(bitmaps.alias("l"), (F.col("b") == F.col("l.set_key")) & _alike("m", "l"))
+        .join(bitmaps.alias("l"), F.col("b") == F.col("l.set_key"))
+        .join(bitmaps.alias("m"), (F.col("a") == F.col("m.set_key")) & _alike("m", "l"))
         .groupBy("a")
         .agg(F.sort_array(F.collect_list(F.struct(
             _differing("m", "l", "sketch").alias("bits"), "b"))).alias("near"))
         .select("a", F.explode(F.slice("near", 1, STAR_LINKS)).alias("near")).select("a", "near.b"))
-    release(bitmaps)
     links = confirmed(stars, signed)
     release(stars)
     known = connected_components(links)
@@ -214,7 +217,7 @@ def _unconnected(groups: DataFrame, known: DataFrame, one: DataFrame) -> DataFra
         labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low != high").select("band"))
     members = checked_broadcast(labelled.join(mixed, "band", "left_semi"))
-    apart = checked_broadcast(one.join(members, "set_key"))
+    apart = materialize(one.join(members, "set_key"))
     release(mixed, members)
     return apart
 
@@ -227,7 +230,7 @@ def _across(members: DataFrame, others: DataFrame, sets: DataFrame, once: Column
     alike = (F.col("x.component") != F.col("y.component")) & _alike("x", "y")
     x, y = F.col("x.set_key"), F.col("y.set_key")
     pairs = materialize(
-        members.alias("x").join(others.alias("y"), (F.col("x.band") == F.col("y.band"))
+        members.alias("x").join(others.hint("merge").alias("y"), (F.col("x.band") == F.col("y.band"))
                                 & (alike if once is None else alike & once))
         .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct())
     links = confirmed(pairs, sets)

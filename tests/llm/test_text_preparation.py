@@ -279,6 +279,19 @@ def test_repeated_passages_broadcast_only_lists_of_texts(variants, monkeypatch):
     assert sent and all("row" in columns for columns in sent)
 
 
+def test_near_duplicates_broadcast_no_sets_or_bitmaps(variants, monkeypatch):
+    sent = []
+    plain = near_dedup.checked_broadcast
+
+    def noted(df, *bounds, **named):
+        sent.append(df.columns)
+        return plain(df, *bounds, **named)
+
+    monkeypatch.setattr(near_dedup, "checked_broadcast", noted)
+    near_dedup.mark_near_duplicates(variants)
+    assert sent and not any({"shingles", "sketch", "parity"} & set(columns) for columns in sent)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_components_of_all_pairs(variants, size):
     sets = {r.doc_id: _shingles(r.text, size) for r in variants.collect()}
