@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.frames import read_table, row_place, stored
 from starmart.llm.near_dedup import shingle_sets, word_shingles
-from starmart.llm.spans import BATCH_BYTES, SpanHasher, TextBatch
+from starmart.llm.spans import SHINGLE_BATCH_BYTES, SpanHasher, TextBatch
 from starmart.operators.joins import checked_broadcast, materialize, release
 from starmart.session import small_arrow_batches
 
@@ -81,7 +81,7 @@ def line_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], list[by
         counts.append(len(lines))
         held += lines
         size += sum(map(len, lines))
-        if size > BATCH_BYTES:
+        if size > SHINGLE_BATCH_BYTES:
             yield counts, held
             counts, held, size = [], [], 0
     if counts:

@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 from starmart.llm.components import connected_components
 from starmart.llm.frames import put_columns, read_table, row_place, stored, text_or_empty
-from starmart.llm.spans import SpanHasher, TextBatch, mix, text_batches
+from starmart.llm.spans import SHINGLE_BATCH_BYTES, SpanHasher, TextBatch, mix, text_batches
 from starmart.operators.joins import checked_broadcast, materialize, release
 
 # Jaccard similarity in percent.
@@ -130,7 +130,7 @@ def signature(text: Column, shingle_words: int) -> Column:
     Words are runs of characters other than ASCII white space, with A-Z in lower case.
     """
     def signatures(texts: pa.Array) -> pa.Array:
-        parts = [_signatures(b, shingle_words) for b in text_batches(texts, lower=True)]
+        parts = [_signatures(b, shingle_words) for b in text_batches(texts, lower=True, most=SHINGLE_BATCH_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], SIGNATURE)
 
     return arrow_udf(signatures, SIGNATURE_TYPE)(text)

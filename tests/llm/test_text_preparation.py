@@ -236,6 +236,13 @@ def test_line_dedup_equals_comparing_all_lines(variants):
     assert 0 < sum(expected.values()) < len(expected)
 
 
+def test_line_dedup_makes_shingles_of_little_text_at_once():
+    texts = pa.array([" ".join(_words(i, 1500)) for i in range(20)])
+    groups = [lines for _, lines in line_dedup.line_groups(texts)]
+    assert sum(map(len, groups)) == 20
+    assert max(sum(map(len, lines)) for lines in groups) < 100_000
+
+
 def test_line_dedup_finds_the_same_without_broadcasting_sets(variants, monkeypatch):
     expected = sorted(map(tuple, line_dedup.remove_repeated_lines(variants).collect()))
     monkeypatch.setattr(line_dedup, "SETS_BROADCAST_BYTES", 0)
