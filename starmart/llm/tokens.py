@@ -69,4 +69,5 @@ def token_ids(text: Column, tokenizer: str) -> Column:
             (encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype("<u4").tobytes()
              for t in texts), pa.binary())
 
-    return encode(text)
+    # Else Spark encodes every text again for each filter on the ids.
+    return encode.asNondeterministic()(text)

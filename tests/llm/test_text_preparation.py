@@ -273,6 +273,20 @@ def test_stored_steps_get_texts_in_small_batches(spark, scratch):
     assert largest < 5 << 20
 
 
+@pytest.mark.parametrize("module, operator", [(packing, packing.document_packing)])
+def test_no_step_gives_texts_to_python_twice(variants, monkeypatch, module, operator):
+    passes = []
+    plain = module.materialize
+
+    def noted(df):
+        passes.append(df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython"))
+        return plain(df)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    operator(variants)
+    assert max(passes) == 1
+
+
 def test_repeated_passages_broadcast_only_lists_of_texts(variants, monkeypatch):
     sent = []
     plain = passage_dedup.checked_broadcast
