@@ -273,7 +273,8 @@ def test_stored_steps_get_texts_in_small_batches(spark, scratch):
     assert largest < 5 << 20
 
 
-@pytest.mark.parametrize("module, operator", [(packing, packing.document_packing)])
+@pytest.mark.parametrize("module, operator", [
+    (passage_dedup, passage_dedup.remove_repeated_passages), (packing, packing.document_packing)])
 def test_no_step_gives_texts_to_python_twice(variants, monkeypatch, module, operator):
     passes = []
     plain = module.materialize
