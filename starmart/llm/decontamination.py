op2_decontamination: words are single letters in the window automaton

Symptom: Finding benchmark text took 203 CPU seconds per GB of documents, nearly all of it in Python, and more with a larger benchmark vocabulary.
Evidence: In a profile of one process, 73% of the time went into stepping the automaton. It searches the followers of a state one by one, and its first state had one for each distinct word that starts a window.
Fix: Words are written with 62 letters, so a state has few followers. Words that share a letter are told apart by comparing each find with the window's own words.
Effect: at 0.6 GB of input CPU 443 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2855 -> 898 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 78 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 246 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,14 +1,15 @@
 """Benchmark decontamination: find test questions and answers inside documents.
 
 Benchmark texts are normalised into words and cut into windows of consecutive words.
-One Aho-Corasick automaton over all windows reads each document once; the words it
-hits are mapped back to character offsets of the original text.  A large benchmark is
+One Aho-Corasick automaton over all windows reads each document once, a letter for each
+word; the words it hits are mapped back to character offsets of the original text.  A large benchmark is
 worked off in blocks, one automaton after the other.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, repeat
@@ -31,6 +32,10 @@ WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256))
 WORD = re.compile(rb"[^ ]+")
+# Letters that stand for words in the automaton.  It searches the followers of a state one by
+# one, so they must stay few however many words the benchmark has.
+LETTERS = string.ascii_letters + string.digits
+UNKNOWN_WORD = " "
 HITS = "struct<n_words:bigint,hits:array<struct<start:int,end:int>>,items:array<string>>"
 
 
@@ -40,7 +45,10 @@ def normalized(text: str) -> bytes:
 
 
 class WindowFinder:
-    """An automaton over word windows; built in each task from the benchmark texts."""
+    """An automaton over word windows; built in each task from the benchmark texts.
+
+    Several words share a letter, so what the automaton finds is compared word by word.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.items, self.window = items, window
@@ -50,18 +58,20 @@ class WindowFinder:
         return self.__dict__ | {"automaton": None}
 
     def _build(self) -> None:
-        numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
+        self.letters: dict[bytes, str] = {}
+        self.owners: dict[bytes, list[str]] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for item, text in self.items:
-            words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in normalized(text).split())
+            words = normalized(text).split()
+            spelled = "".join(self.letters.setdefault(w, LETTERS[len(self.letters) % len(LETTERS)])
+                              for w in words)
             size = min(self.window, len(words))
             for i in range(len(words) - size + 1 if size else 0):
-                owners.setdefault(words[i:i + size], set()).add(item)
-        self.numbers = numbers
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for words, ids in owners.items():
-            self.automaton.add_word(words, (len(words), tuple(ids)))
-        if owners:
+                self.automaton.add_word(spelled[i:i + size])
+                owners = self.owners.setdefault(b" ".join(words[i:i + size]), [])
+                if owners[-1:] != [item]:
+                    owners.append(item)
+        if self.owners:
             self.automaton.make_automaton()
 
     def find(self, text: str) -> tuple[int, list[tuple[int, int]], list[str]]:
@@ -72,12 +82,14 @@ class WindowFinder:
         words = data.split()
         if not words or not len(self.automaton):
             return len(words), [], []
-        sequence = tuple(map(self.numbers.get, words, repeat(0)))
+        spelled = "".join(map(self.letters.get, words, repeat(UNKNOWN_WORD)))
         hit, items = np.zeros(len(words) + 1, dtype=np.int64), set()
-        for last, (size, ids) in self.automaton.iter(sequence):
-            hit[last - size + 1] += 1
-            hit[last + 1] -= 1
-            items.update(ids)
+        for last, size in self.automaton.iter(spelled):
+            owners = self.owners.get(b" ".join(words[last - size + 1:last + 1]))
+            if owners:
+                hit[last - size + 1] += 1
+                hit[last + 1] -= 1
+                items.update(owners)
         if not items:
             return len(words), [], []
         bytes_ = np.array([m.span() for m in WORD.finditer(data)])[np.cumsum(hit)[:-1] > 0]

@@ -112,6 +112,32 @@ def test_decontamination_spans_map_to_the_original(spark, docs, texts):
     assert found[10].hits == []
 
 
+def test_automaton_states_have_few_followers_and_finds_are_exact():
+    """Words that share a letter of the automaton are still told apart, whatever the window."""
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(str(i), " ".join(words[i:i + 12])) for i in range(0, 3000, 5)]
+    items += [("one", "w7"), ("two", "w7 w8"), ("twice", "w7 w8"), ("twice", "W7, w8"), ("none", "!")]
+    finder = decontamination.WindowFinder(items, 10)
+    texts = ["", "?", "w7", "w69 w70", " ".join(words[:40]), " ".join(words[62:74]),
+             " ".join(words[100:109] + ["é"] + words[110:125])]
+    texts += [" ".join(pick.choices(words[:80], k=300)) for _ in range(20)]
+    for text in texts:
+        seen, hit, found = text.split() if text != "?" else [], set(), set()
+        for item, content in items:
+            own = re.findall(r"\w+", content.lower())
+            size = min(10, len(own))
+            for i in range(len(own) - size + 1 if size else 0):
+                for at in range(len(seen) - size + 1):
+                    if seen[at:at + size] == own[i:i + size]:
+                        hit.update(range(at, at + size))
+                        found.add(item)
+        n_words, spans, names = finder.find(text)
+        assert (n_words, names) == (len(seen), sorted(found))
+        assert [text[a:b] for a, b in spans] == [seen[i] for i in sorted(hit)]
+    assert len({window[0] for window in finder.automaton}) < 100
+
+
 def test_decontamination_scans_with_one_block_at_a_time(spark, docs, texts, monkeypatch):
     words = texts[4].split()
     bench = spark.createDataFrame([(7, " ".join(words[10:25])), (8, "one"), (9, " ".join(words[20:40]))],
