clean_temperature: readings are shuffled in the order of their cities

Symptom: Keeping one reading per city and date shuffled 114 MB for 2 million readings.
Evidence: Readings were sorted by date first, so neighbours in the shuffle came from different cities and their texts hardly compressed.
Fix: The key starts with the city and ends with the date. Keys, kept rows and column order are the same.
Effect: at 1 GB of input CPU 426 -> 382 s, shuffle 1.27 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 1819 -> 1261 s, shuffle 7.69 -> 4.04 GB, spill 5.01 -> 1.54 GB, read 0.58 -> 0.57 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 450 -> 364 s, shuffle 1.27 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -29,7 +29,9 @@ IMPUTED_DEMOGRAPHIC_COLUMNS = [
     "MalePopulation", "FemalePopulation", "NumberOfVeterans", "ForeignBorn",
     "AverageHouseholdSize",
 ]
-TEMPERATURE_KEY = ["dt", "City", "Country"]
+# Readings are sorted by these columns in turn before they are shuffled.  With the date last,
+# neighbours share the texts of their city, which then compress well.
+TEMPERATURE_KEY = ["City", "Country", "dt"]
 DEMOGRAPHICS_KEY = ["City", "State"]
 
 

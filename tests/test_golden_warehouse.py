@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,24 @@ def test_dedup_is_idempotent_and_takes_whole_rows(spark):
     assert len(alba) == 1 and alba[0].AverageTemperature in (10.0, 30.0)
 
 
+def test_readings_are_shuffled_in_the_order_of_their_cities(spark):
+    """Neighbours in the shuffle share their city's texts; NULL keys and repeats count as before."""
+    more = [(D(2000, 1, 1), None, "Alba", 4.0), (D(2000, 1, 1), None, "Alba", 3.0),
+            (None, "a", "Alba", 5.0), (None, "a", None, 6.0), (None, "a", None, 6.0)]
+    temps = helpers.temperatures(spark, TEMPERATURE_ROWS + more)
+    cleaned = clean_temperature(temps, parse_code_labels(helpers.label_lines(spark)))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    least = {}
+    for day, city, country, t in TEMPERATURE_ROWS + more:
+        if t is not None and t == t:
+            least[day, city, country] = min(t, least.get((day, city, country), t))
+    kept = cleaned.collect()
+    assert len(kept) == len(least)
+    assert {(r.dt, r.City, r.Country): r.AverageTemperature for r in kept} == least
+    order = r"Sort \[City#\d+ ASC NULLS FIRST, Country#\d+ ASC NULLS FIRST, dt#\d+ ASC NULLS FIRST\]"
+    assert len(re.findall(order, plan)) == 2
+
+
 def test_foreign_key_check_reports_each_orphan(spark):
     t = build(spark)
     # A fact row made up for the test, orphaned on every foreign key.
